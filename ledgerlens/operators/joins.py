@@ -1,0 +1,25 @@
+"""Joins against dimension-like tables whose size is checked before broadcasting.
+
+A broadcast join skips the shuffle of the large side, which matters when that
+side is skewed (one file, account or key holding a third of the rows). It is
+only safe when the small side has a proven bound, so the row count of the small
+side is measured first; above the bound the join falls back to a shuffle join,
+where adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``fact`` with ``dim``, broadcasting ``dim`` only when it has at most
+    ``max_broadcast_rows`` rows."""
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        return fact.join(dim, on, how)
+    small = dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    return fact.join(F.broadcast(dim) if small else dim, on, how)

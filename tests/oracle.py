@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -30,6 +31,8 @@ def _norm(v):
         return v
     if isinstance(v, Decimal):
         return v
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "tolist"):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):
