@@ -77,3 +77,23 @@ def run_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         p = os.path.join(p, uuid.uuid4().hex)
     return p
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, for steps that run pandas
+    code inside tasks. Spark's ``addPyFile`` distributes a zip of the package to
+    every executor once per application; installing the package on the executors
+    makes this a no-op (set ``ledgerlens.ship_package`` to false)."""
+    import shutil
+
+    sc = spark.sparkContext
+    if spark.conf.get("ledgerlens.ship_package", "true") != "true":
+        return
+    if getattr(sc, "_ledgerlens_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="ledgerlens-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "ledgerlens"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    sc._ledgerlens_shipped = True
