@@ -197,3 +197,18 @@ def cross_border_transfers(df: DataFrame) -> DataFrame:
     v = payment_view(df).filter(F.col("Payment_type") == "Cross-border")
     return v.select("txn_id", "Sender_account", "Receiver_account", "Sender_bank_location",
                     "Receiver_bank_location", "Amount", "Is_laundering")
+
+
+def structuring_suspects(df: DataFrame, lower=9000, threshold=10000, min_count: int = 3) -> DataFrame:
+    """Senders with at least ``min_count`` payments in [lower, threshold) on one
+    calendar day: splitting a sum into payments just under the reporting
+    threshold is the classic structuring pattern. Partial aggregation per
+    (sender, day) keeps a busy payroll account from becoming one hot task."""
+    a = F.col("Amount")
+    v = payment_view(df).filter(_not_null("Sender_account", "txn_date", "Amount")
+                                & (a >= F.lit(lower)) & (a < F.lit(threshold)))
+    return (v.groupBy("Sender_account", "txn_date")
+            .agg(F.count(F.lit(1)).alias("payment_count"), _money_sum().alias("total_amount"),
+                 F.countDistinct("Receiver_account").alias("receivers"))
+            .filter(F.col("payment_count") >= min_count)
+            .orderBy(F.desc("payment_count"), "Sender_account", "txn_date"))

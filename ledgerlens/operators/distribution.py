@@ -150,15 +150,16 @@ def amount_box_stats(df: DataFrame, amount: str = "Amount", whisker: float = 1.5
               .withColumn("__hf", F.col("q3") + whisker * F.col("iqr")))
     a = F.col(amount)
     ad = a.cast("double")
+    # The lower whisker is the smallest amount at or above the lower fence, so an
+    # amount lies below the whisker exactly when it lies below the fence (and the
+    # same above): whiskers and outlier counts come from one pass.
     whiskers = (tagged.join(F.broadcast(box.select("band", "__lf", "__hf")), "band")
                 .groupBy("band").agg(
                     F.min(F.when(ad >= F.col("__lf"), a)).alias("lower_whisker"),
-                    F.max(F.when(ad <= F.col("__hf"), a)).alias("upper_whisker")))
-    outliers = (tagged.join(F.broadcast(whiskers), "band")
-                .groupBy("band").agg(
-                    F.count_if(a < F.col("lower_whisker")).alias("outliers_low"),
-                    F.count_if(a > F.col("upper_whisker")).alias("outliers_high")))
-    return (box.join(whiskers, "band").join(outliers, "band")
+                    F.max(F.when(ad <= F.col("__hf"), a)).alias("upper_whisker"),
+                    F.count_if(ad < F.col("__lf")).alias("outliers_low"),
+                    F.count_if(ad > F.col("__hf")).alias("outliers_high")))
+    return (box.join(whiskers, "band")
             .select("band", "q1", "median", "q3", "iqr",
                     F.col("lower_whisker").cast(AMOUNT_TYPE).alias("lower_whisker"),
                     F.col("upper_whisker").cast(AMOUNT_TYPE).alias("upper_whisker"),

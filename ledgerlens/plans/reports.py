@@ -254,3 +254,16 @@ SENDER_MONTHLY_COUNTS_SQL = with_payments("""
 SELECT Sender_account, month, count(*) AS row_count FROM v
 WHERE Sender_account IS NOT NULL AND month IS NOT NULL GROUP BY ALL
 """)
+
+
+def structuring_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Senders with three or more payments of 9,000 to 9,999.99 on one day."""
+    return behaviour.structuring_suspects(payments(spark, tables_dir))
+
+
+STRUCTURING_SUSPECTS_SQL = with_payments("""
+SELECT Sender_account, txn_date, count(*) AS payment_count,
+       CAST(sum(Amount) AS DECIMAL(28,2)) AS total_amount, count(DISTINCT Receiver_account) AS receivers
+FROM v WHERE Sender_account IS NOT NULL AND txn_date IS NOT NULL AND Amount >= 9000 AND Amount < 10000
+GROUP BY ALL HAVING count(*) >= 3
+""")

@@ -16,9 +16,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a DataFrame over at least the cluster's parallelism. A large table
+    is read as thousands of splits and is returned unchanged; a small file (one
+    Parquet row group is one split) would otherwise run every later step in a
+    single task. Round-robin repartitioning is deterministic on retry."""
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Columnar read; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def payments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ CASES = [
     (reports.top_pair_months, reports.TOP_PAIR_MONTHS_SQL),
     (reports.sender_hourly_counts, reports.SENDER_HOURLY_COUNTS_SQL),
     (reports.sender_monthly_counts, reports.SENDER_MONTHLY_COUNTS_SQL),
+    (reports.structuring_suspects, reports.STRUCTURING_SUSPECTS_SQL),
 ]
 
 
