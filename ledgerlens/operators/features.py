@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import DATE_SHAPE, TIME_SHAPE, parse_date, parse_time
 from ledgerlens.functions.text import WHITE_SPACE, clean_text
+from ledgerlens.operators.joins import join_dimension
 from ledgerlens.schema import CATEGORICAL_COLUMNS, NUMERIC_SLOTS
 
 _WS_SQL = "'" + "".join(f"\\u{ord(c):04x}" for c in WHITE_SPACE) + "'"
@@ -135,15 +136,15 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str], unseen: int
                 suffix: str = "_code") -> DataFrame:
     """Add ``<column><suffix>`` integer codes from a long-form code table; values
     missing from it (and nulls) get ``unseen``. The code table has one row per
-    distinct value, a size bounded by the column's vocabulary, and is broadcast."""
+    distinct value; it is broadcast when its size is within the join bound and
+    shuffle-joined otherwise."""
     out = df
     for c in columns:
         one = codes.filter(F.col("column_name") == c).select(
-            F.col("value").alias(f"__v_{c}"), F.col("index").alias(f"{c}{suffix}"))
-        out = (out.withColumn(f"__k_{c}", clean_text(c))
-               .join(F.broadcast(one), F.col(f"__k_{c}") == F.col(f"__v_{c}"), "left")
+            F.col("value").alias(f"__k_{c}"), F.col("index").alias(f"{c}{suffix}"))
+        out = (join_dimension(out.withColumn(f"__k_{c}", clean_text(c)), one, f"__k_{c}", "left")
                .withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(unseen)))
-               .drop(f"__k_{c}", f"__v_{c}"))
+               .drop(f"__k_{c}"))
     return out
 
 

@@ -118,7 +118,7 @@ def boosted_trees(train: DataFrame, test: DataFrame, seed: int = SEED) -> DataFr
 
 
 def cross_validate(df: DataFrame, grid: list[dict], folds: int = 3, seed: int = SEED,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int = 8) -> DataFrame:
     """Mean held-out ROC AUC per grid point over ``folds`` folds assigned by
     txn_id. Feature stages are fitted once per fold on its oversampled training
     rows; the forests of one fold share that persisted, transformed training set
