@@ -212,3 +212,33 @@ def structuring_suspects(df: DataFrame, lower=9000, threshold=10000, min_count:
                  F.countDistinct("Receiver_account").alias("receivers"))
             .filter(F.col("payment_count") >= min_count)
             .orderBy(F.desc("payment_count"), "Sender_account", "txn_date"))
+
+
+def account_fan_in_out(df: DataFrame) -> DataFrame:
+    """Per account and month of year: distinct counterparties paid and paid by,
+    payment counts and exact amounts out and in. Mule accounts fan in from many
+    payers and out to few; collection accounts receive from very many.
+
+    Each side is aggregated on its own account key and the two small results are
+    joined; distinct counterparties are counted by Spark's two-level distinct
+    aggregation (grouping by account, month and counterparty first), so even the
+    busiest account is spread over many tasks."""
+    v = payment_view(df).filter(_not_null("month", "Amount"))
+    out_side = (v.filter(F.col("Sender_account").isNotNull())
+                .groupBy(F.col("Sender_account").alias("account"), "month")
+                .agg(F.countDistinct("Receiver_account").alias("payees"),
+                     F.count(F.lit(1)).alias("payments_out"), _money_sum().alias("amount_out")))
+    in_side = (v.filter(F.col("Receiver_account").isNotNull())
+               .groupBy(F.col("Receiver_account").alias("account"), "month")
+               .agg(F.countDistinct("Sender_account").alias("payers"),
+                    F.count(F.lit(1)).alias("payments_in"), _money_sum().alias("amount_in")))
+    both = out_side.join(in_side, ["account", "month"], "full")
+    zero_money = F.lit(0).cast(MONEY_SUM_TYPE)
+    return both.select(
+        "account", "month",
+        F.coalesce("payees", F.lit(0)).cast("long").alias("payees"),
+        F.coalesce("payers", F.lit(0)).cast("long").alias("payers"),
+        F.coalesce("payments_out", F.lit(0)).alias("payments_out"),
+        F.coalesce("payments_in", F.lit(0)).alias("payments_in"),
+        F.coalesce("amount_out", zero_money).alias("amount_out"),
+        F.coalesce("amount_in", zero_money).alias("amount_in"))

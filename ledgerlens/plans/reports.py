@@ -267,3 +267,24 @@ SELECT Sender_account, txn_date, count(*) AS payment_count,
 FROM v WHERE Sender_account IS NOT NULL AND txn_date IS NOT NULL AND Amount >= 9000 AND Amount < 10000
 GROUP BY ALL HAVING count(*) >= 3
 """)
+
+
+def account_fan_in_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct counterparties and amounts in and out per account and month."""
+    return behaviour.account_fan_in_out(payments(spark, tables_dir))
+
+
+ACCOUNT_FAN_IN_OUT_SQL = with_payments("""
+, o AS (SELECT Sender_account AS account, month, count(DISTINCT Receiver_account) AS payees,
+               count(*) AS payments_out, CAST(sum(Amount) AS DECIMAL(28,2)) AS amount_out
+        FROM v WHERE Sender_account IS NOT NULL AND month IS NOT NULL AND Amount IS NOT NULL GROUP BY ALL),
+i AS (SELECT Receiver_account AS account, month, count(DISTINCT Sender_account) AS payers,
+             count(*) AS payments_in, CAST(sum(Amount) AS DECIMAL(28,2)) AS amount_in
+      FROM v WHERE Receiver_account IS NOT NULL AND month IS NOT NULL AND Amount IS NOT NULL GROUP BY ALL)
+SELECT coalesce(o.account, i.account) AS account, coalesce(o.month, i.month) AS month,
+       coalesce(payees, 0) AS payees, coalesce(payers, 0) AS payers,
+       coalesce(payments_out, 0) AS payments_out, coalesce(payments_in, 0) AS payments_in,
+       coalesce(amount_out, CAST(0 AS DECIMAL(28,2))) AS amount_out,
+       coalesce(amount_in, CAST(0 AS DECIMAL(28,2))) AS amount_in
+FROM o FULL JOIN i ON o.account = i.account AND o.month = i.month
+""")

@@ -28,6 +28,7 @@ CASES = [
     (reports.sender_hourly_counts, reports.SENDER_HOURLY_COUNTS_SQL),
     (reports.sender_monthly_counts, reports.SENDER_MONTHLY_COUNTS_SQL),
     (reports.structuring_suspects, reports.STRUCTURING_SUSPECTS_SQL),
+    (reports.account_fan_in_out, reports.ACCOUNT_FAN_IN_OUT_SQL),
 ]
 
 
