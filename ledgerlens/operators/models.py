@@ -30,6 +30,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators import metrics
 from ledgerlens.operators.sampling import fold_by_key, oversample_classes, split_by_key
 from ledgerlens.schema import MODEL_NAME
+from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import store
 
 log = logging.getLogger(__name__)
@@ -47,11 +48,20 @@ def labelled(df: DataFrame, label_col: str = "Is_laundering") -> DataFrame:
     return df.withColumn(LABEL, F.col(label_col).cast("double"))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the session's shared checkpoint folder: training
+    reads its input many times, so the rows are materialised once (in parallel
+    files) and the lineage is cut, which also bounds recomputation when an
+    executor is lost."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def split_and_balance(df: DataFrame, test_share: float = 0.3, seed: int = SEED,
                       require_accounts: bool = True) -> tuple[DataFrame, DataFrame]:
     """(training rows oversampled to balance, untouched test rows) of the usable
     rows, split by txn_id."""
-    rows = split_by_key(df.filter(feat.usable(require_accounts)), "txn_id", test_share, seed)
+    rows = checkpointed(split_by_key(df.filter(feat.usable(require_accounts)), "txn_id", test_share, seed))
     train = oversample_classes(rows.filter(F.col("split") == "train"), "Is_laundering", seed)
     test = rows.filter(F.col("split") == "test")
     return labelled(train), labelled(test)
@@ -123,7 +133,7 @@ def cross_validate(df: DataFrame, grid: list[dict], folds: int = 3, seed: int =
     txn_id. Feature stages are fitted once per fold on its oversampled training
     rows; the forests of one fold share that persisted, transformed training set
     and are fitted concurrently (Spark schedules the jobs side by side)."""
-    rows = fold_by_key(df.filter(feat.usable()), "txn_id", folds, seed)
+    rows = checkpointed(fold_by_key(df.filter(feat.usable()), "txn_id", folds, seed))
     results = []
     for k in range(folds):
         train = labelled(oversample_classes(rows.filter(F.col("fold") != k), "Is_laundering", seed))
