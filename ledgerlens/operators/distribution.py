@@ -25,7 +25,8 @@ QUANTILE_PROBS = [0.25, 0.5, 0.75, 0.9, 0.99]
 
 
 def amount_cohorts(df: DataFrame, amount: str = "Amount") -> DataFrame:
-    """Non-null amounts tagged with band 'all', 'low' or 'high'."""
+    """Non-null amounts tagged with band 'all', 'low' or 'high'. The scans below
+    read the single pruned Amount column, so rereading is cheap."""
     return with_band(df.select(amount).filter(F.col(amount).isNotNull()), amount)
 
 

@@ -30,7 +30,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators import metrics
 from ledgerlens.operators.sampling import fold_by_key, oversample_classes, split_by_key
 from ledgerlens.schema import MODEL_NAME
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import materialize
 from ledgerlens.sources import store
 
 log = logging.getLogger(__name__)
@@ -48,13 +48,7 @@ def labelled(df: DataFrame, label_col: str = "Is_laundering") -> DataFrame:
     return df.withColumn(LABEL, F.col(label_col).cast("double"))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the session's shared checkpoint folder: training
-    reads its input many times, so the rows are materialised once (in parallel
-    files) and the lineage is cut, which also bounds recomputation when an
-    executor is lost."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+checkpointed = materialize
 
 
 def split_and_balance(df: DataFrame, test_share: float = 0.3, seed: int = SEED,

@@ -97,3 +97,12 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     sc.addPyFile(archive)
     sc._ledgerlens_shipped = True
+
+
+def materialize(df):
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder, for inputs a
+    job reads several times: the rows are computed once, written as parallel
+    files, and the lineage is cut (which also bounds recomputation after an
+    executor is lost). Only narrow, derived inputs are materialised this way."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
