@@ -63,8 +63,12 @@ def split_and_balance(df: DataFrame, test_share: float = 0.3, seed: int = SEED,
 
 def forest(num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
            max_bins: int = FOREST_BINS, seed: int = SEED, features: str = "features") -> RandomForestClassifier:
+    # Deep trees: cache each row's node ids between levels instead of walking the
+    # trees again, and give the split statistics more room so each pass over the
+    # data grows more nodes.
     return RandomForestClassifier(featuresCol=features, labelCol=LABEL, numTrees=num_trees,
-                                  maxDepth=max_depth, maxBins=max_bins, seed=seed)
+                                  maxDepth=max_depth, maxBins=max_bins, seed=seed,
+                                  cacheNodeIds=max_depth > 8, maxMemoryInMB=512)
 
 
 def forest_pipeline(scaler: str | None = "standard", include_typology: bool = False,
