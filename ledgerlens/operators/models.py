@@ -68,7 +68,7 @@ def forest(num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
     # data grows more nodes.
     return RandomForestClassifier(featuresCol=features, labelCol=LABEL, numTrees=num_trees,
                                   maxDepth=max_depth, maxBins=max_bins, seed=seed,
-                                  cacheNodeIds=max_depth > 8, maxMemoryInMB=512)
+                                  cacheNodeIds=max_depth > 8)
 
 
 def forest_pipeline(scaler: str | None = "standard", include_typology: bool = False,
