@@ -188,3 +188,21 @@ def test_join_dimension_same_rows_either_way(spark):
     small = sorted(join_dimension(fact, dim, "k", "left", max_broadcast_rows=10).collect())
     large = sorted(join_dimension(fact, dim, "k", "left", max_broadcast_rows=1).collect())
     assert small == large and len(small) == 200
+
+
+def test_minute_is_utc_whatever_the_session_zone(spark):
+    from ledgerlens.functions.calendar import utc_minute
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(0,)], "x int").select(
+            utc_minute(F.lit("2022-10-07 08:06:59").cast("timestamp_ntz").cast("string")
+                       .cast("timestamp")).alias("m"))
+        local = df.first()["m"]
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        ts = spark.createDataFrame([(0,)], "x int").select(
+            F.to_utc_timestamp(F.lit("2022-10-07 08:06:59"), "America/New_York").alias("t"))
+        assert ts.select(utc_minute("t")).first()[0] == "20221007_1206"
+        assert local == "20221007_1206"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
