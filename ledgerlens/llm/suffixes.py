@@ -87,7 +87,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
                 if known is None:
                     cut[0] = cut[1] = [None] * len(cut[2])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(to[order[edges[:-1]]]), pa.array([bool(known)] * len(cut[2])), *(pa.array(x, pa.binary()) for x in cut)],
+                    [pa.array(to[order[edges[:-1]]]), pa.array([bool(known)] * len(cut[2]), pa.bool_()), *(pa.array(x, pa.binary()) for x in cut)],
                     names=["bin", "known", *_FIELDS])
 
         for batch in batches:
@@ -109,7 +109,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
             out.append((table[3][hit], table[4][hit]))
         keys, at = (np.concatenate(x) for x in zip(*out))
         order = np.lexsort((at, keys))
-        edges = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1, append=keys[order[-1:]] - 1))
+        edges = np.append(np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))[:len(keys)], len(keys))
         return pa.table({"row_key": keys[order[edges[:-1]]],
                          "starts": pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(at[order]))})
 
