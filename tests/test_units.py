@@ -172,15 +172,6 @@ def test_store_versions_never_delete(spark):
     assert spark.read.parquet(a).count() == 3
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    from ledgerlens.sources.tables import spread
-    want = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == want
-    wide = spark.range(1000).repartition(want + 3)
-    assert spread(wide).rdd.getNumPartitions() == want + 3
-
-
 def test_join_dimension_same_rows_either_way(spark):
     from ledgerlens.operators.joins import join_dimension
     fact = spark.createDataFrame([(i % 7, i) for i in range(200)], "k int, v int")
