@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import materialize
@@ -34,15 +34,15 @@ def source_targets(sizes: DataFrame, weights: list[int], share: float, repeats:
     return listed.withColumn("target", target).select("source", "source_no", "source_size", "target")
 
 
-def mix_sources(docs: DataFrame, quality: Column | None = None, weights: list[int] = (5, 2, 1), share: float = 1.5,
+def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: list[int] = (5, 2, 1), share: float = 1.5,
                 repeats: float = 2.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """Choose how often the mix takes each document, so that each source gives its target.
 
     A source whose target exceeds its size first gives all its documents, once or more
     often. The rest of the target is drawn without replacement: each document gets an
-    exponential key divided by its ``quality`` (a positive column; missing: 1), and the
-    documents with the smallest keys are taken until the rest is used up. The last one is
+    exponential key divided by its quality (a table of doc_id and positive quality, of
+    which the highest counts; missing: 1), and the documents with the smallest keys are taken until the rest is used up. The last one is
     taken if at least half of it fits.
 
     Returns one row per input row: doc_id, size (words), source_size, target and taken
@@ -51,8 +51,12 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, weights: list[in
     """
     spark = docs.sparkSession
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORDS)).cast("long")
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"),
-                        F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(1.0)).alias("quality"))
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"))
+    if quality is None:
+        sized = sized.withColumn("quality", F.lit(1.0))
+    else:
+        best = quality.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+        sized = sized.join(best, "doc_id", "left").fillna(1.0, ["quality"])
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     sized = materialize(sized.select("doc_id", "source", "size", (-F.log(chance) / F.col("quality")).alias("key")))
 
@@ -74,15 +78,12 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, weights: list[in
                         (F.col("size") * (epochs + fits.cast("int"))).cast("long").alias("taken"))
 
 
-def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a column _quality: twice as high where labelled good as where bad."""
-    marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("_labelled")).agg(F.max("quality").alias("_label"))
-    weight = F.when(F.col("_label") == 1, 1.0).when(F.col("_label") == 0, 0.5).otherwise(0.75)
-    return docs.join(marks, docs["doc_id"] == marks["_labelled"], "left").withColumn("_quality", weight)
+def labelled_quality(labels: DataFrame) -> DataFrame:
+    """Weights by label: good documents come first twice as often as bad ones."""
+    return labels.select("doc_id", F.when(F.col("quality") == 1, 1.5).when(F.col("quality") == 0, 0.75).otherwise(1.0).alias("quality"))
 
 
 def mixed_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of all documents takes from each, at one and a half times the
     corpus and at most twice any document."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(document_quality(docs, read_table(spark, sf_dir, "labels")), F.col("_quality"))
+    return mix_sources(read_table(spark, sf_dir, "documents"), labelled_quality(read_table(spark, sf_dir, "labels")))

@@ -23,9 +23,10 @@ def test_mix(spark):
     rows = [(i, ["big", "big", "b", "c", None, "é", "", "z"][i % 8], "w " * (i * 37 % 50)) for i in range(4000)]
     rows += [(4000, "big", None), (4001, "none", ""), (None, "b", "x y"), (3, "c", rows[3][2])]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("key", F.lit(1))
-    out = mix_sources(docs, F.lit(0.5))
+    good = docs.select("doc_id", F.lit(0.5).alias("quality"))
+    out = mix_sources(docs, good)
     got = out.collect()
-    assert sorted(got, key=str) == sorted(mix_sources(docs.repartition(3), F.lit(0.5)).collect(), key=str)
+    assert sorted(got, key=str) == sorted(mix_sources(docs.repartition(3), good).collect(), key=str)
     assert len(got) == len(rows)
     sizes, source = {}, {}
     for i, s, t in rows:
@@ -45,6 +46,6 @@ def test_mix(spark):
 
 def test_better_documents_come_first(spark):
     docs = spark.range(4000).selectExpr("id as doc_id", "if(id % 4 = 0, 'a', 'b') as source", "'w w w w' as text", "if(id % 8 < 4, 3.0, 0.3) as good")
-    out = mix_sources(docs, F.col("good"), weights=[1], share=0.5).groupBy((F.col("doc_id") % 8 < 4).alias("good")).agg(F.sum("taken").alias("t"))
+    out = mix_sources(docs, docs.select("doc_id", F.col("good").alias("quality")), weights=[1], share=0.5).groupBy((F.col("doc_id") % 8 < 4).alias("good")).agg(F.sum("taken").alias("t"))
     taken = {r.good: r.t for r in out.collect()}
     assert taken[True] > 2 * taken[False]
