@@ -97,11 +97,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     least ``percent`` percent, and name the groups that the links connect.
 
     Documents with the same set are treated as one. The others get SetSketch registers;
-    sets that agree in a band of registers are candidates. First each candidate is compared
-    with the smallest id of its band value only, which joins large groups without listing
-    their pairs. Then candidates that are still in different groups are compared with each
-    other. A comparison estimates the similarity from the registers and, unless that rules
-    the pair out, counts shared shingles of the whole texts.
+    sets that agree in a band of registers are candidates. Each is compared with four others
+    that share the band value (smallest and largest id, and two random ones), which joins
+    large groups without listing their pairs. A comparison estimates the similarity from
+    the registers and, unless that rules the pair out, counts shared shingles of the whole
+    texts.
 
     Returns one row per input row: doc_id, n_shingles and component_id (smallest id in the
     group). Ids are integers. Words are parted by ASCII white space, with A-Z in lower
@@ -131,28 +131,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("sketch"), i * (2 * BAND) + 1, F.lit(2 * BAND)))))
     banded = nodes.select("node", bands.alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    members = materialize(banded.join(shared, "band").select("band", "node", "pivot"))
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-        likely = materialize(pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-                             .mapInArrow(lambda x: _likely(x, percent / 100), "a long, b long"))
-        text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
-        return materialize(likely.join(text("a"), "a").join(text("b"), "b")
-                           .mapInArrow(lambda x: _confirmed(x, words, percent), "a long, b long"))
-
-    links = compare(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+    turn = F.xxhash64("node", "band")
+    pivots = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"),
+                                        F.min_by("node", turn).alias("random"), F.max_by("node", turn).alias("other"))
+    pairs = (banded.join(pivots.where("first < last"), "band")
+             .select("node", F.explode(F.array_distinct(F.array("first", "last", "random", "other"))).alias("pivot"))
+             .where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+
+    side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b")
+                         .mapInArrow(lambda x: _likely(x, percent / 100), "a long, b long"))
+    text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
+    links = (likely.join(text("a"), "a").join(text("b"), "b")
+             .mapInArrow(lambda x: _confirmed(x, words, percent), "a long, b long"))
     groups = components(links)
-    placed = (members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    placed = materialize(placed.join(split, "band"))
-    parts = placed.select("band", "component").distinct()
-    apart = (parts.join(parts.withColumnRenamed("component", "other"), "band").where("component < other")
-             .join(placed.select("band", "component", F.col("node").alias("a"), F.col("pivot").alias("p")), ["band", "component"])
-             .join(placed.select("band", F.col("component").alias("other"), F.col("node").alias("b")), ["band", "other"])
-             .where("a <> p and b <> p").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    groups = components(links.union(compare(apart)))
 
     named = firsts.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return (sets.drop("sketch").join(named, same, "left")
