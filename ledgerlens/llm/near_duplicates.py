@@ -97,8 +97,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     least ``percent`` percent, and name the groups that the links connect.
 
     Documents with the same set are treated as one. The others get SetSketch registers;
-    sets that agree in a band of registers are candidates. Each is compared with four others
-    that share the band value (smallest and largest id, and two random ones), which joins
+    sets that agree in a band of registers are candidates. Each is compared with two others
+    that share the band value (the smallest id and a random one for each band), which joins
     large groups without listing their pairs. A comparison estimates the similarity from
     the registers and, unless that rules the pair out, counts shared shingles of the whole
     texts.
@@ -131,11 +131,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("sketch"), i * (2 * BAND) + 1, F.lit(2 * BAND)))))
     banded = nodes.select("node", bands.alias("band"))
-    turn = F.xxhash64("node", "band")
     pivots = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                        F.min_by("node", turn).alias("random"), F.max_by("node", turn).alias("other"))
+                                        F.min_by("node", F.xxhash64("node", "band")).alias("random"))
     pairs = (banded.join(pivots.where("first < last"), "band")
-             .select("node", F.explode(F.array_distinct(F.array("first", "last", "random", "other"))).alias("pivot"))
+             .select("node", F.explode(F.array_distinct(F.array("first", "random"))).alias("pivot"))
              .where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
 
     side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
