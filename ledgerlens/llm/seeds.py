@@ -80,9 +80,9 @@ def open_runs(keyed: DataFrame, marks: DataFrame, runs: Runs) -> DataFrame:
 
     ``marks`` has, by row_key, a list of all anchors found again: at, done (all runs around
     it are known to be repeated) and open (its runs need comparing). Returns doc_id,
-    row_key, at, and a fingerprint of 128 bits in the columns high and low.
+    row_key, at, and a fingerprint of 96 bits in the columns high and low.
     """
-    schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, row_key long, at int, high long, low long"
+    schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, row_key long, at int, high long, low int"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,6 +100,7 @@ def open_runs(keyed: DataFrame, marks: DataFrame, runs: Runs) -> DataFrame:
                 row = np.searchsorted(bounds, start, "right") - 1
                 other = fp.prefix_sums(fp.mix(tokens + np.uint64(1)))
                 high, low = (fp.run_hashes(x, start, start + runs.length).view(np.int64) for x in (sums, other))
+                low = (low >> 32).astype(np.int32)
                 rows = pa.array(first + row)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(rows), batch["row_key"].take(rows), pa.array((start - bounds[row]).astype(np.int32)),

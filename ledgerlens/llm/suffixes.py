@@ -14,11 +14,10 @@ from ledgerlens.llm import seeds
 from ledgerlens.session import ship_package
 from ledgerlens.sources.tables import read_table
 
-_FIELDS = ("high", "low", "doc_id", "row_key", "at")
-_PACKED = "bin int, known boolean, " + ", ".join(f"{x} binary" for x in _FIELDS)
+_KINDS = {"high": np.int64, "low": np.int32, "doc_id": np.int64, "row_key": np.int64, "at": np.int32}
 
 
-def earlier_and_other_matches(high, low, doc_id, row_key, at) -> tuple[np.ndarray, np.ndarray]:
+def earlier_and_other_matches(high, low, *place) -> tuple[np.ndarray, np.ndarray]:
     """For suffixes given by the fingerprint of their first bytes and by their position
     (document, then offset): does one with the same beginning stand earlier, and does one
     stand anywhere else?
@@ -28,7 +27,7 @@ def earlier_and_other_matches(high, low, doc_id, row_key, at) -> tuple[np.ndarra
     longest previous factor reaches the length of the beginnings; that fails only for the
     smallest position of each run, which is the first copy.
     """
-    order = np.lexsort((at, row_key, doc_id, low, high))
+    order = np.lexsort((*place[::-1], low, high))
     first = np.ones(len(order), bool)
     first[1:] = (high[order[1:]] != high[order[:-1]]) | (low[order[1:]] != low[order[:-1]])
     alone = first & np.append(first[1:], True)
@@ -60,12 +59,15 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
     keyed = seeds.with_key(docs.withColumn(id_col, F.col(id_col).cast("long")), id_col, text_col)
     found = seeds.occurrences(keyed.where("doc_id is not null"), runs)
 
-    place = F.struct("doc_id", "row_key", "at")
-    contexts = found.groupBy("seed", "context").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+    # Documents need an order only if the first copy stays.
+    place = ["doc_id", "row_key", "at"] if keep_first else ["row_key", "at"]
+    fields = ["high", "low", *place]
+    # The condition keeps both uses of this table alike, so that it is made and shuffled once.
+    contexts = found.groupBy("seed", "context").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("first")).where("first is not null")
     shared = (contexts.groupBy("seed").agg(F.count("*").alias("contexts"), F.sum("copies").alias("n"))
               .where("n > 1").select("seed", "contexts"))
     known = contexts.join(shared, "seed").select("seed", "context", "copies", "first", "contexts")
-    is_first = "first = struct(doc_id, row_key, at)"
+    is_first = f"first = struct({', '.join(place)})"
     done = f"not ({is_first})" if keep_first else "copies > 1"
     marks = (found.join(known, ["seed", "context"]).groupBy("row_key")
              .agg(F.collect_list(F.expr(f"struct(at, {done} as done, {is_first} and contexts > 1 as open)")).alias("marks")))
@@ -80,7 +82,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
             # One suffix of each kind goes to its bin; the settled rest only waits for its document.
             for known, rows in ((False, ~earlier & ~settled), (True, ~earlier & settled), (None, earlier)):
                 part = [x[rows] for x in table]
-                to = (part[3 if known is None else 0].view(np.uint64) % np.uint64(bins)).astype(np.int32)
+                to = (part[-2 if known is None else 0].view(np.uint64) % np.uint64(bins)).astype(np.int32)
                 order = np.argsort(to, kind="stable")
                 edges = np.flatnonzero(np.diff(to[order], prepend=-1, append=-1))
                 cut = [[x[order[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:])] for x in part]
@@ -88,10 +90,10 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
                     cut[0] = cut[1] = [None] * len(cut[2])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(to[order[edges[:-1]]]), pa.array([bool(known)] * len(cut[2]), pa.bool_()), *(pa.array(x, pa.binary()) for x in cut)],
-                    names=["bin", "known", *_FIELDS])
+                    names=["bin", "known", *fields])
 
         for batch in batches:
-            held.append([batch[x].to_numpy(zero_copy_only=False) for x in _FIELDS])
+            held.append([batch[x].to_numpy(zero_copy_only=False) for x in fields])
             size += len(batch)
             if size >= 1 << 20:
                 yield from flush()
@@ -100,20 +102,21 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
             yield from flush()
 
     def match(group: pa.Table) -> pa.Table:
-        rows = [([np.frombuffer(r[x], np.int32 if x == "at" else np.int64) if r[x] is not None else None for x in _FIELDS], r["known"])
+        rows = [([np.frombuffer(r[x], _KINDS[x]) if r[x] is not None else None for x in fields], r["known"])
                 for r in group.to_pylist()]
-        out = [(r[3], r[4]) for r, _ in rows if r[0] is None]
+        out = [(r[-2], r[-1]) for r, _ in rows if r[0] is None]
         if open_ := [(r, np.full(len(r[0]), known)) for r, known in rows if r[0] is not None]:
             table = [np.concatenate(x) for x in zip(*(r for r, _ in open_))]
             hit = earlier_and_other_matches(*table)[0 if keep_first else 1] | np.concatenate([k for _, k in open_])
-            out.append((table[3][hit], table[4][hit]))
+            out.append((table[-2][hit], table[-1][hit]))
         keys, at = (np.concatenate(x) for x in zip(*out))
         order = np.lexsort((at, keys))
         edges = np.append(np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))[:len(keys)], len(keys))
         return pa.table({"row_key": keys[order[edges[:-1]]],
                          "starts": pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(at[order]))})
 
-    packed = seeds.open_runs(keyed, marks, runs).select(*_FIELDS).mapInArrow(pack, _PACKED)
+    packed = seeds.open_runs(keyed, marks, runs).select(*fields).mapInArrow(
+        pack, "bin int, known boolean, " + ", ".join(f"{x} binary" for x in fields))
     more = (packed.groupBy("bin").applyInArrow(match, "row_key long, starts array<int>")
             .groupBy("row_key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
