@@ -14,8 +14,8 @@ from ledgerlens.sources.tables import read_table
 def nearest_in_sample(x: np.ndarray, k: int) -> np.ndarray:
     """The k rows with the largest inner product with each row, itself left out."""
     out = []
-    for at in range(0, len(x), 512):
-        score = x[at:at + 512] @ x.T
+    for at in range(0, len(x), 128):
+        score = x[at:at + 128] @ x.T
         score[np.arange(len(score)), np.arange(at, at + len(score))] = -np.inf
         out.append(np.argpartition(-score, k - 1, 1)[:, :k])
     return np.concatenate(out)
@@ -113,9 +113,15 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 20, sample: int =
     count = distinct.count()
     parts = max(1, min(-(-count // part_rows), sample // 64))
     share = min(1.0, 1.2 * sample / count)
-    drawn = distinct.where((F.xxhash64("node") % 1_000_000 + 1_000_000) % 1_000_000 < share * 1_000_000).select("v").limit(sample).toPandas()
-    x = np.stack(drawn.v.to_numpy()) if len(drawn) else np.zeros((0, width.width))
-    weights, visits = fit_partitions(x / np.linalg.norm(x, axis=1, keepdims=True), parts, min(k, max(1, len(x) - 1)), recall)
+    drawn = distinct.where((F.xxhash64("node") % 1_000_000 + 1_000_000) % 1_000_000 < share * 1_000_000).select("v").limit(sample)
+
+    def fit(batches):
+        x = np.concatenate([np.zeros((0, width.width)), *(np.array(b["v"].to_pylist()) for b in batches if len(b))])
+        weights, visits = fit_partitions(x / np.linalg.norm(x, axis=1, keepdims=True), parts, min(k, max(1, len(x) - 1)), recall)
+        yield pa.RecordBatch.from_arrays([pa.array([weights.ravel()]), pa.array([visits], pa.int32())], names=["weights", "visits"])
+
+    model = drawn.mapInArrow(fit, "weights array<double>, visits int").first()  # the sample is one small partition
+    weights, visits = np.array(model.weights).reshape(width.width + 1, -1), model.visits
 
     def route(batches, most):
         for batch in batches:
