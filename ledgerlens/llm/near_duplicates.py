@@ -17,6 +17,7 @@ from ledgerlens.sources.tables import read_table
 
 REGISTERS, BAND, BASE, RATE = 160, 5, 1.02, 20.0
 _SPREAD = 7 * math.sqrt(0.25 / REGISTERS)  # seven standard deviations of an estimate, at most
+ROOM = 200_000  # shingles of the documents that are compared in one go
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -92,16 +93,76 @@ def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def shared_shingles(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many shingles each set of one list shares with each of the other. A list is given
+    by the sizes of its sets and all their shingles."""
+    common = np.intersect1d(a[1], b[1])
+    out, sides = np.zeros((len(a[0]), len(b[0])), np.float32), []
+    for sizes, keys in (a, b) if len(common) else ():
+        at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+        found = common[at] == keys
+        sides.append((len(sizes), np.repeat(np.arange(len(sizes)), sizes)[found], at[found]))
+    for start in range(0, len(common), 4096):
+        held = []
+        for rows, row, at in sides:
+            part = (at >= start) & (at < start + 4096)
+            held.append(np.zeros((rows, min(4096, len(common) - start)), np.float32))
+            held[-1][row[part], at[part] - start] = 1
+        out += held[0] @ held[1].T
+    return out
+
+
+def _links_between(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for docs in zip(batch["docs_a"], batch["docs_b"]):
+            sets, names = [], []
+            for x in docs:
+                blocks = list(shingle_sets(x.values.field("text"), words))
+                sets.append(tuple(np.concatenate([b[k] for b in blocks]) for k in (1, 2)))
+                names.append(x.values.field("component").to_numpy())
+            both = shared_shingles(*sets)
+            union = sets[0][0][:, None] + sets[1][0][None, :] - both
+            i, j = np.nonzero((100 * both >= percent * union) & (names[0][:, None] != names[1][None, :]))
+            links = np.unique(np.column_stack([names[0][i], names[1][j]]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+
+def links_between_groups(banded: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links between documents that share a band value but are in different groups.
+
+    Documents that may be alike are put into rooms of bounded size: by the largest band
+    value they share with another group, and apart if they are in its main group. Rooms
+    with a common band value are compared as a whole, so a crowded value gives few rows, and
+    documents of one large group do not meet each other again.
+    """
+    grouped = banded.join(groups, "node", "left").select("node", "n", "band", F.coalesce("component", "node").alias("component"))
+    totals = grouped.groupBy("band", "component").agg(F.sum("n").alias("total"))
+    mixed = (totals.groupBy("band").agg(F.count("*").alias("groups"), F.sum("total").alias("total"), F.max_by("component", "total").alias("main"))
+             .where("groups > 1").drop("groups"))
+    open_ = materialize(grouped.join(mixed, "band").drop("n"))
+    homes = open_.groupBy("node", "component").agg(F.max(F.struct("total", "band", "main")).alias("home"))
+    room = F.xxhash64("home.band", F.col("component") == F.col("home.main"), F.pmod(F.xxhash64("node"), F.ceil(F.col("home.total") / ROOM)))
+    homes = materialize(homes.select("node", "component", room.alias("room")))
+    held = open_.join(homes.select("node", "room"), "node").groupBy("band", "room").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    meet = held.alias("x").join(held.alias("y"), F.expr("x.band = y.band and x.room <= y.room and least(x.low, y.low) < greatest(x.high, y.high)"))
+    meet = meet.select(F.col("x.room").alias("a"), F.col("y.room").alias("b")).distinct()
+    rooms = homes.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("room").agg(F.collect_list(F.struct("component", "text")).alias("docs"))
+    side = lambda x: rooms.select(F.col("room").alias(x), F.col("docs").alias(f"docs_{x}"))
+    return (meet.join(side("a"), "a").join(side("b"), "b").select("docs_a", "docs_b")
+            .mapInArrow(lambda x: _links_between(x, words, percent), "a long, b long"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have a Jaccard similarity of at
     least ``percent`` percent, and name the groups that the links connect.
 
     Documents with the same set are treated as one. The others get SetSketch registers;
-    sets that agree in a band of registers are candidates. Each is compared with two others
-    that share the band value (the smallest id and a random one for each band), which joins
-    large groups without listing their pairs. A comparison estimates the similarity from
-    the registers and, unless that rules the pair out, counts shared shingles of the whole
-    texts.
+    sets that agree in a band of registers are candidates. Each is first compared with two
+    others that share the band value (the smallest id and a random one for each band), which
+    joins most of a large group without listing its pairs. Such a comparison estimates the
+    similarity from the registers and, unless that rules the pair out, counts shared shingles
+    of the whole texts. Candidates still in different groups are then all compared, by
+    shared shingles (see ``links_between_groups``).
 
     Returns one row per input row: doc_id, n_shingles and component_id (smallest id in the
     group). Ids are integers. Words are parted by ASCII white space, with A-Z in lower
@@ -130,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("sketch"), i * (2 * BAND) + 1, F.lit(2 * BAND)))))
-    banded = nodes.select("node", bands.alias("band"))
+    banded = nodes.select("node", "n", bands.alias("band"))
     pivots = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"),
                                         F.min_by("node", F.xxhash64("node", "band")).alias("random"))
     pairs = (banded.join(pivots.where("first < last"), "band")
@@ -144,6 +205,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     links = (likely.join(text("a"), "a").join(text("b"), "b")
              .mapInArrow(lambda x: _confirmed(x, words, percent), "a long, b long"))
     groups = components(links)
+    more = links_between_groups(banded, groups, texts, words, percent)
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     named = firsts.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return (sets.drop("sketch").join(named, same, "left")

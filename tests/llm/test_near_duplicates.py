@@ -67,3 +67,21 @@ def test_groups_match_brute_force(spark):
         sorted((i, len(sets[i]), want[i]) for i, _ in rows if i is not None)
     assert [r.component_id for r in got if r.doc_id is None] == [None]
     assert nd.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_crowded_group_loses_no_link(spark):
+    """Many edited copies of one text, most of them just too different from each other."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        words = [f"w{k}" for k in range(200)]
+        for at in rng.choice(200, rng.integers(1, 9), replace=False):
+            words[at] = f"x{rng.integers(40)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in nd.near_duplicate_groups(docs, 3, 85).collect()}
+    sets = [{tuple(t.split()[k:k + 3]) for k in range(198)} for _, t in rows]
+    links = [(a, b) for a in range(300) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    want = smallest_reachable(range(300), links)
+    assert 20 < len(set(want.values())) < 280
+    assert got == want
