@@ -33,7 +33,7 @@ def banded_counts(df: DataFrame, keys: list[str], order: bool = True) -> DataFra
     v = payment_view(df).filter(_not_null(*keys))
     out = with_band(v).groupBy("band", *keys).agg(F.count(F.lit(1)).alias("row_count"))
     if order:
-        out = out.orderBy(F.col("band"), F.desc("row_count"), *keys)
+        out = out.orderBy(F.desc("row_count"), *keys, "band")
     return out
 
 
@@ -87,7 +87,7 @@ def location_totals(df: DataFrame) -> DataFrame:
     v = payment_view(df).filter(_not_null("Sender_bank_location", "Amount"))
     return (with_band(v).groupBy("band", "Sender_bank_location")
             .agg(_money_sum().alias("total_amount"), F.count(F.lit(1)).alias("row_count"))
-            .orderBy("band", F.desc("total_amount"), "Sender_bank_location"))
+            .orderBy(F.desc("total_amount"), "Sender_bank_location", "band"))
 
 
 def corridor_totals(df: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def typology_prevalence(df: DataFrame) -> DataFrame:
     # The window runs over the aggregated rows (bands x typologies), not raw rows.
     per_band = Window.partitionBy("band")
     return (counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(per_band))
-            .orderBy("band", F.desc("row_count"), "Laundering_type"))
+            .orderBy(F.desc("row_count"), "Laundering_type", "band"))
 
 
 def pair_interactions(df: DataFrame) -> DataFrame:

@@ -7,15 +7,11 @@ convert becomes null instead of failing the job.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Substrings of the working columns a feature pipeline adds (indexes, vectors,
-# scores); scoring output drops them.
-WORKING_COLUMN_MARKS = ["index_", "num_", "va_input", "scaled_input", "rawPrediction",
-                        "probability", "indexed_", "features"]
-
 
 def _q(c: str) -> str:
     return f"`{c}`"
@@ -31,12 +27,15 @@ def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.drop(*[c for c in columns if c in df.columns])
 
 
-def drop_working_columns(df: DataFrame, marks: list[str] = WORKING_COLUMN_MARKS,
-                         keep: list[str] | None = None) -> DataFrame:
-    """Drop columns whose name contains any of ``marks``, except those in ``keep``
-    (user columns such as ``num_items`` can be protected)."""
-    keep = set(keep or [])
-    return df.drop(*[c for c in df.columns if c not in keep and any(m in c for m in marks)])
+def drop_working_columns(df: DataFrame, model: PipelineModel, keep: tuple[str, ...] = ("prediction",)) -> DataFrame:
+    """Drop the columns that the stages of ``model`` wrote, except those in ``keep``."""
+    written = []
+    for stage in model.stages:
+        for p in stage.params:
+            if p.name in ("outputCol", "outputCols", "predictionCol", "rawPredictionCol", "probabilityCol") and stage.isDefined(p):
+                value = stage.getOrDefault(p)
+                written += [value] if isinstance(value, str) else value
+    return df.drop(*[c for c in written if c not in keep])
 
 
 def select_numeric(df: DataFrame) -> DataFrame:

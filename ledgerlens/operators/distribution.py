@@ -72,10 +72,10 @@ def amount_quantiles_approx(df: DataFrame, probs: list[float] = QUANTILE_PROBS,
 def amount_histogram(df: DataFrame, amount: str = "Amount",
                      bins: dict[str, int] | None = None) -> DataFrame:
     """Equal-width bins from each cohort's min to max, the max in the last bin.
-    Bin numbers use exact integer arithmetic on cents. Empty bins are listed."""
+    Bin numbers use exact arithmetic on whole cents. Empty bins are listed."""
     bins = bins or {"all": 30, "low": 50, "high": 50}
     tagged = amount_cohorts(df, amount).withColumn(
-        "__cents", (F.col(amount) * 100).cast("long"))
+        "__cents", (F.col(amount) * 100).cast("decimal(20,0)"))
     spec = df.sparkSession.createDataFrame([(b, n) for b, n in bins.items()], "band string, n int")
     bounds = tagged.groupBy("band").agg(F.min("__cents").alias("__lo"), F.max("__cents").alias("__hi"))
     bounds = bounds.join(F.broadcast(spec), "band")

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import DATE_SHAPE, TIME_SHAPE, parse_date, parse_time
 from ledgerlens.functions.text import WHITE_SPACE, clean_text
-from ledgerlens.operators.joins import join_dimension
 from ledgerlens.schema import CATEGORICAL_COLUMNS, NUMERIC_SLOTS
 
 _WS_SQL = "'" + "".join(f"\\u{ord(c):04x}" for c in WHITE_SPACE) + "'"
@@ -142,7 +141,7 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str], unseen: int
     for c in columns:
         one = codes.filter(F.col("column_name") == c).select(
             F.col("value").alias(f"__k_{c}"), F.col("index").alias(f"{c}{suffix}"))
-        out = (join_dimension(out.withColumn(f"__k_{c}", clean_text(c)), one, f"__k_{c}", "left")
+        out = (out.withColumn(f"__k_{c}", clean_text(c)).join(one, f"__k_{c}", "left")
                .withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(unseen)))
                .drop(f"__k_{c}"))
     return out

@@ -13,14 +13,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.hashing import key_uniform, row_uniform
+from ledgerlens.functions.hashing import key_uniform, row_digest, row_uniform
 
 
 def shuffle_rows(df: DataFrame, seed: int) -> DataFrame:
     """All rows in a random order fixed by the seed and row values. The sort is a
-    range-partitioned global sort on a uniform key; the id tie-break lets copies
+    range-partitioned global sort on a digest; the id tie-break lets copies
     of one row spread over range partitions instead of piling into one."""
-    key = row_uniform(seed, df.columns)
+    key = row_digest(seed, df.columns)
     return (df.withColumns({"__k": key, "__id": F.monotonically_increasing_id()})
             .orderBy("__k", "__id")
             .drop("__k", "__id"))
@@ -41,8 +41,19 @@ def fold_by_key(df: DataFrame, key: str, folds: int, seed: int, out_col: str = "
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Rows kept with probability ``fraction``, never duplicated."""
-    return df.filter(row_uniform(seed, df.columns) < F.lit(fraction))
+    """A share of the rows, without replacement; its size is within a thousandth of the
+    wanted share. Of a repeated row that share of its copies is kept. What remains of each
+    (for a single row, the share itself) is its chance of one more: the rows with the
+    smallest random number for their chance get it, as many as the chances add up to."""
+    wanted = F.col("__n") * F.lit(fraction)
+    rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+            .withColumns({"__whole": F.floor(wanted), "__chance": wanted - F.floor(wanted)})
+            .withColumn("__key", F.when(F.col("__chance") > 0, row_uniform(seed, df.columns) / F.col("__chance"))))
+    share = rows.agg(F.sum("__chance") / F.nullif(F.count("__key"), F.lit(0))).first()[0]
+    cut = None if share is None else rows.agg(F.percentile_approx("__key", share, 10_000)).first()[0]
+    more = F.coalesce((F.col("__key") <= F.lit(cut).cast("double")).cast("int"), F.lit(0))
+    copies = (F.col("__whole") + more).cast("int")
+    return rows.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*df.columns)
 
 
 def _poisson(lam: Column, u: Column, u2: Column, max_exact: int = 400) -> Column:

@@ -15,9 +15,6 @@ from ledgerlens.operators.cohorts import is_cash_deposit
 from ledgerlens.sources.tables import payments
 
 ACCEPT_GAIN = 0.2
-# F1 values are doubles: a gain equal to the threshold can come out a few ulps
-# short of it (0.7 - 0.5 < 0.2), so "at least" is judged with this slack.
-GAIN_SLACK = 1e-12
 
 
 def structuring_rule() -> Column:
@@ -48,11 +45,11 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def acceptance(champion_f1: float | None, challenger_f1: float, gain: float = ACCEPT_GAIN) -> tuple:
     """(accepted, changed_accuracy): accept when there is no champion or the F1
-    gain is at least ``gain`` (inclusive)."""
+    gain is at least ``gain``. The gain is rounded first, as 0.7 - 0.5 is a little under 0.2."""
     if champion_f1 is None:
         return True, None
-    changed = challenger_f1 - champion_f1
-    return changed >= gain - GAIN_SLACK, changed
+    changed = round(challenger_f1 - champion_f1, 12)
+    return changed >= gain, changed
 
 
 def champion_challenger_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +62,9 @@ def champion_challenger_rules(spark: SparkSession, tables_dir: str) -> DataFrame
           .unionByName(chall.withColumn("who", F.lit("challenger_f1")))
           .filter(F.col("metric") == "f1")
           .groupBy().pivot("who", ["champion_f1", "challenger_f1"]).agg(F.first("value")))
-    changed = F.col("challenger_f1") - F.col("champion_f1")
+    changed = F.round(F.col("challenger_f1") - F.col("champion_f1"), 12)
     return f1.select("champion_f1", "challenger_f1", changed.alias("changed_accuracy"),
-                     (changed >= F.lit(ACCEPT_GAIN - GAIN_SLACK)).alias("model_accepted"))
+                     (changed >= F.lit(ACCEPT_GAIN)).alias("model_accepted"))
 
 
 _RULE_SQL = """
@@ -135,6 +132,6 @@ zf AS (SELECT CASE WHEN share0 > 0 THEN share0 * (2 * share0 / (share0 + 1)) ELS
 cf AS (SELECT sum(actual / total * fm) AS challenger_f1 FROM f)
 SELECT CAST(champion_f1 AS DOUBLE) AS champion_f1, CAST(challenger_f1 AS DOUBLE) AS challenger_f1,
        CAST(challenger_f1 - champion_f1 AS DOUBLE) AS changed_accuracy,
-       challenger_f1 - champion_f1 >= 0.2 - 1e-12 AS model_accepted
+       round(challenger_f1 - champion_f1, 12) >= 0.2 AS model_accepted
 FROM zf, cf
 """

@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.calendar import combine_timestamp, format_timestamp, parse_date, parse_time
 from ledgerlens.functions.jsonio import flatten_json
 from ledgerlens.functions.text import clean_text
-from ledgerlens.operators import behaviour, columns, distribution, features, quality, ranking
+from ledgerlens.operators import behaviour, columns, distribution, features, quality, ranking, sampling
 from ledgerlens.operators.cohorts import with_band
 from ledgerlens.plans.evaluation import acceptance
 from ledgerlens.schema import PAYMENTS_TABLE_SCHEMA
@@ -160,8 +161,12 @@ def test_scalers_on_constant_slot(spark):
 
 
 def test_working_columns_keep_user_columns(spark):
-    df = spark.createDataFrame([(1, 2.0, 3)], "num_items int, probability double, index_x int")
-    assert columns.drop_working_columns(df, keep=["num_items"]).columns == ["num_items"]
+    df = spark.createDataFrame([(1, 2.0), (3, 4.0)], "num_items int, features_sold double")
+    model = Pipeline(stages=[VectorAssembler(inputCols=df.columns, outputCol="v"), MinMaxScaler(inputCol="v", outputCol="s")]).fit(df)
+    scored = model.transform(df)
+    assert scored.columns == ["num_items", "features_sold", "v", "s"]
+    assert columns.drop_working_columns(scored, model).columns == df.columns
+    assert columns.drop_working_columns(scored, model, keep=("s",)).columns == [*df.columns, "s"]
 
 
 def test_store_versions_never_delete(spark):
@@ -172,15 +177,6 @@ def test_store_versions_never_delete(spark):
     assert spark.read.parquet(a).count() == 3
 
 
-def test_join_dimension_same_rows_either_way(spark):
-    from ledgerlens.operators.joins import join_dimension
-    fact = spark.createDataFrame([(i % 7, i) for i in range(200)], "k int, v int")
-    dim = spark.createDataFrame([(i, f"n{i}") for i in range(5)], "k int, name string")
-    small = sorted(join_dimension(fact, dim, "k", "left", max_broadcast_rows=10).collect())
-    large = sorted(join_dimension(fact, dim, "k", "left", max_broadcast_rows=1).collect())
-    assert small == large and len(small) == 200
-
-
 def test_minute_is_utc_whatever_the_session_zone(spark):
     from ledgerlens.functions.calendar import utc_minute
     before = spark.conf.get("spark.sql.session.timeZone")
@@ -197,3 +193,29 @@ def test_minute_is_utc_whatever_the_session_zone(spark):
         assert local == "20221007_1206"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_listings_start_with_the_largest_measure(spark):
+    df = payments_rows(spark, [{"Amount": Decimal(a), "Time": t, "Date": d, "Sender_bank_location": p, "Laundering_type": p}
+                               for a, t, d, p in [("5", "10:00:00", "2023-01-02", "UK"), ("20000", "11:00:00", "2023-02-02", "UK"),
+                                                  ("30000", "11:00:00", "2023-02-03", "UAE"), ("7", "12:00:00", "2023-03-03", "UK")]])
+    for report, measure in ((behaviour.hourly_activity, "row_count"), (behaviour.monthly_activity, "row_count"),
+                            (behaviour.location_totals, "total_amount"), (behaviour.typology_prevalence, "row_count")):
+        listed = [r[measure] for r in report(df).collect()]
+        assert len(set(listed)) > 1 and listed == sorted(listed, reverse=True)
+
+
+def test_histogram_of_huge_amounts(spark):
+    top = Decimal("9999999999999999.99")
+    df = payments_rows(spark, [{"Amount": x} for x in (Decimal(0), Decimal(1), top)])
+    bins = {r["bin"]: r["row_count"] for r in distribution.amount_histogram(df).filter("band = 'all' and row_count > 0").collect()}
+    assert bins == {1: 2, 30: 1}
+
+
+def test_sample_takes_its_share_of_single_and_repeated_rows(spark):
+    df = spark.range(1000).selectExpr("id", "if(id = 0, null, id) as v").union(spark.range(3001).selectExpr("7L", "7L"))
+    kept = sampling.sample_fraction(df, 0.5, 43)
+    assert abs(kept.count() - 2000) <= 5
+    assert kept.filter("id = 7").count() in (1501, 1500)
+    assert kept.filter("id <> 7").distinct().count() == kept.filter("id <> 7").count()
+    assert sampling.sample_fraction(df.limit(0), 0.5, 43).count() == 0
