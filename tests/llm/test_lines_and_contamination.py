@@ -31,6 +31,41 @@ def test_repeated_lines_are_removed_once(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def plain_removal(rows):
+    """Keep a line if no pair of lines it stands in has been seen before."""
+    seen, out = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for n, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {n, n + 1} if pair in seen else set()
+            seen.add(pair)
+        out[i] = [line for n, line in enumerate(lines) if n not in gone]
+    return out
+
+
+def test_short_passages_go_completely(spark):
+    r = random.Random(5)
+    line = lambda: "".join(r.choice("abcdefg é") for _ in range(r.randint(10, 60))) + "."
+    passages = [[line() for _ in range(n)] for n in (2, 3, 4, 5, 6) for _ in range(4)]
+    rows = []
+    for i in range(60):
+        own = [[line() for _ in range(r.randint(1, 4))] for _ in range(3)]
+        rows.append((i, "\n".join(own[0] + passages[i % 20] + own[1] + passages[(i * 7 + 3) % 20][1:] + own[2])))
+    rows += [(60 + i, rows[i][1]) for i in range(20)] + [(80, "x y\nx y\nx y\nx y")]
+    got = {x.doc_id: x.text for x in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    want = plain_removal(rows)
+    assert {i: text.split() for i, text in got.items()} == {i: " ".join(lines).split() for i, lines in want.items()}
+    assert all(got[i] == "" for i in range(60, 80))
+
+
+def test_nothing_is_left_of_exact_copies(spark):
+    texts = ["one\n\ntwo words\n", "\n first\nsecond\n\nthird \n\n", "a\r\nb\r\nc", "a heading\n" + "\n".join(f"line {n}" for n in range(50))]
+    rows = [(i, text) for i, text in enumerate(texts * 3)]
+    got = {x.doc_id: x for x in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        assert (got[i].text, got[i].removed_bytes) == ((text, 0) if i < len(texts) else ("", len(text)))
+
+
 def plain_best(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
