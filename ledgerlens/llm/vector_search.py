@@ -63,23 +63,43 @@ def fit_router(x: np.ndarray, target: np.ndarray, steps: int = 300) -> np.ndarra
     return weights
 
 
-def fit_partitions(x: np.ndarray, parts: int, k: int, recall: float) -> tuple[np.ndarray, int]:
-    """Train the router on a sample and choose how many parts a query visits: the fewest
-    that hold the wanted share of the sample's true neighbours."""
+def level(x: np.ndarray, longest: np.ndarray | float) -> np.ndarray:
+    """Scale vectors by ``longest`` and add a coordinate that brings all to length 1. Inner
+    products with a vector that has 0 there keep their order."""
+    length = np.linalg.norm(x, axis=1)
+    x = x / np.maximum(length, longest)[:, None]
+    return np.column_stack([x, np.sqrt(np.maximum(0, 1 - np.minimum(1, length / longest) ** 2))])
+
+
+def rank_parts(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The parts in the order in which a router prefers them, for each row."""
+    return np.argsort(-(np.column_stack([x, np.ones(len(x))]) @ weights), 1)
+
+
+def part_shares(near: np.ndarray, part: np.ndarray, parts: int) -> np.ndarray:
+    """Which share of each row's neighbours lies in each part."""
+    out = np.zeros((len(near), parts))
+    np.add.at(out, (np.repeat(np.arange(len(near)), near.shape[1]), part[near].ravel()), 1 / near.shape[1])
+    return out
+
+
+def fit_partitions(x: np.ndarray, parts: int, k: int, recall: float) -> tuple[np.ndarray, np.ndarray, float, int]:
+    """Train on a sample one router that places vectors and one that sends queries, and
+    choose how many parts a query visits: the fewest that hold the wanted share of the
+    sample's true neighbours, by inner products of the vectors as they are.
+
+    Returns both routers' weights, the length of the longest vector and the visits."""
+    longest = float(np.linalg.norm(x, axis=1).max(initial=0)) or 1.0
     if parts < 2 or len(x) <= k + 1:
-        return np.zeros((x.shape[1] + 1, 1)), 1
-    near = nearest_in_sample(x, k)
-    part = partition_graph(near, x, parts)
-    target = np.zeros((len(x), parts))
-    np.add.at(target, (np.repeat(np.arange(len(x)), k), part[near].ravel()), 1 / k)
-    weights = fit_router(x, target)
-    logit = np.column_stack([x, np.ones(len(x))]) @ weights
-    order, home = np.argsort(-logit, 1), logit.argmax(1)
-    rank = np.empty_like(order)
-    np.put_along_axis(rank, order, np.arange(parts)[None, :], 1)
-    needed = np.take_along_axis(rank, home[near], 1)
+        return *np.zeros((2, x.shape[1] + 2, 1)), longest, 1
+    levelled, asking = level(x, longest), level(x, np.linalg.norm(x, axis=1))
+    near = nearest_in_sample(levelled, k)
+    place = fit_router(levelled, part_shares(near, partition_graph(near, levelled, parts), parts))
+    home, near = rank_parts(levelled, place)[:, 0], nearest_in_sample(x, k)
+    ask = fit_router(asking, part_shares(near, home, parts))
+    needed = np.take_along_axis(np.argsort(rank_parts(asking, ask), 1), home[near], 1)
     held = np.cumsum(np.bincount(needed.ravel(), minlength=parts)) / needed.size
-    return weights, int(np.argmax(held >= min(recall, held[-1]))) + 1
+    return place, ask, longest, int(np.argmax(held >= min(recall, held[-1]))) + 1
 
 
 def nearest_vectors(vectors: DataFrame, queries: str, k: int = 20, sample: int = 8192, part_rows: int = 2048,
@@ -87,9 +107,9 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 20, sample: int =
     """The k rows with the largest inner product with each query row, itself left out.
 
     ``queries`` is a condition on the id column. A bounded sample of the vectors gives a
-    neighbour graph; it is cut into balanced parts, and a small classifier learns which parts
-    hold a vector's neighbours. It places every vector in one part and sends every query to
-    several. Parts larger than ``part_rows`` are searched in blocks, by exact inner products.
+    neighbour graph; it is cut into balanced parts. One small classifier learns to place every
+    vector in a part, another to send every query to the parts that hold its neighbours. The
+    longest vectors, which are near to many queries, make up a quarter of the sample. Parts larger than ``part_rows`` are searched in blocks, by exact inner products.
 
     Equal vectors are searched as one, so copies crowd no part. ``sample`` bounds the number
     of parts, one for 64 sampled rows; raise it with very large tables.
@@ -113,30 +133,34 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 20, sample: int =
     count = distinct.count()
     parts = max(1, min(-(-count // part_rows), sample // 64))
     share = min(1.0, 1.2 * sample / count)
-    drawn = distinct.where((F.xxhash64("node") % 1_000_000 + 1_000_000) % 1_000_000 < share * 1_000_000).select("v").limit(sample)
+    drawn = distinct.where((F.xxhash64("node") % 1_000_000 + 1_000_000) % 1_000_000 < share * 1_000_000).select("node", "v").limit(sample - sample // 4)
+    longer = distinct.select("node", "v").orderBy(F.expr("aggregate(v, 0D, (n, x) -> n + x * x)").desc(), F.xxhash64("node")).limit(sample // 4)
+    drawn = drawn.union(longer).dropDuplicates(["node"]).select("v").coalesce(1)
 
     def fit(batches):
         x = np.concatenate([np.zeros((0, width.width)), *(np.array(b["v"].to_pylist()) for b in batches if len(b))])
-        weights, visits = fit_partitions(x / np.linalg.norm(x, axis=1, keepdims=True), parts, min(k, max(1, len(x) - 1)), recall)
-        yield pa.RecordBatch.from_arrays([pa.array([weights.ravel()]), pa.array([visits], pa.int32())], names=["weights", "visits"])
+        place, ask, longest, visits = fit_partitions(x, parts, min(k, max(1, len(x) - 1)), recall)
+        yield pa.RecordBatch.from_arrays([pa.array([place.ravel()]), pa.array([ask.ravel()]), pa.array([longest]), pa.array([visits], pa.int32())],
+                                         names=["place", "ask", "longest", "visits"])
 
-    model = drawn.mapInArrow(fit, "weights array<double>, visits int").first()  # the sample is one small partition
-    weights, visits = np.array(model.weights).reshape(width.width + 1, -1), model.visits
+    model = drawn.mapInArrow(fit, "place array<double>, ask array<double>, longest double, visits int").first()  # the sample is one small partition
+    place, ask = (np.array(w).reshape(width.width + 2, -1) for w in (model.place, model.ask))
+    longest, visits = model.longest, model.visits
 
-    def route(batches, most):
+    def route(batches, asking):
         for batch in batches:
             v = np.array(batch["v"].to_pylist()).reshape(len(batch), width.width)
-            logit = np.column_stack([v / np.linalg.norm(v, axis=1, keepdims=True), np.ones(len(v))]) @ weights
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["v"], pa.array(list(np.argsort(-logit, 1)[:, :most].astype(np.int32)), pa.list_(pa.int32()))],
+            best = rank_parts(level(v, np.linalg.norm(v, axis=1)), ask)[:, :visits] if asking else rank_parts(level(v, longest), place)[:, :1]
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["v"], pa.array(list(best.astype(np.int32)), pa.list_(pa.int32()))],
                                              names=["node", "v", "parts"])
 
     schema = "node long, v array<double>, parts array<int>"
-    placed = distinct.select("node", "v").mapInArrow(lambda b: route(b, 1), schema).withColumn("part", F.col("parts")[0])
+    placed = distinct.select("node", "v").mapInArrow(lambda b: route(b, False), schema).withColumn("part", F.col("parts")[0])
     blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("blocks"))
     members = placed.join(blocks, "part").select("part", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node", "v")
     asked = usable.where(F.expr(queries.replace(id_col, "vec_id"))).select(F.col("vec_id").alias("query_id"), "v")
     askers = distinct.select("node", "v").join(asked.select("v").distinct(), "v", "left_semi").select("node", "v")
-    sent = (askers.mapInArrow(lambda b: route(b, visits), schema).select("node", "v", F.explode("parts").alias("part"))
+    sent = (askers.mapInArrow(lambda b: route(b, True), schema).select("node", "v", F.explode("parts").alias("part"))
             .join(blocks, "part").select("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node", "v"))
 
     def search(members: pa.Table, asked: pa.Table) -> pa.Table:

@@ -36,3 +36,17 @@ def test_copies_and_odd_rows(spark):
     assert got == {q: exact(ids, x, q, 5) for q in (0, 20, 100, 120)}
     assert nearest_vectors(table.limit(0), "vec_id = 1").count() == 0
     assert nearest_vectors(table.where("vec_id < 3"), "vec_id = 1").count() == 2
+
+
+def test_recall_with_varied_lengths(spark):
+    r = np.random.default_rng(3)
+    centres = r.normal(size=(60, 16))
+    x = centres[r.integers(0, 60, 6000)] + 0.4 * r.normal(size=(6000, 16))
+    x *= np.exp(r.normal(size=(6000, 1))) / np.linalg.norm(x, axis=1, keepdims=True)
+    ids = np.arange(6000)
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "vec_id long, embedding array<double>")
+    got = {}
+    for row in nearest_vectors(table, "vec_id % 20 = 0", sample=2048, part_rows=300).collect():
+        got.setdefault(row.query_id, set()).add(row.vec_id)
+    assert len(got) == 300
+    assert np.mean([len(v & set(exact(ids, x, q, 20))) / 20 for q, v in got.items()]) >= 0.95
