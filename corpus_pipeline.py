@@ -30,14 +30,27 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of several lines that an earlier document has; drop documents of which
-    nothing is left."""
-    out = drop_repeated_lines(docs)
-    return out.where("removed_bytes = 0 or text rlike '[^ \\\\s]'").select(docs.columns)
+    nothing is left. whole_text has the text as it was if something was cut."""
+    out = drop_repeated_lines(docs.withColumn("whole_text", F.col("text")))
+    return (out.where("removed_bytes = 0 or text rlike '[^ \\\\s]'")
+            .select(*docs.columns, F.when(F.col("removed_bytes") > 0, F.col("whole_text")).alias("whole_text")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents with a whole_text are compared by it as well: of a near copy, cutting repeated
+    lines leaves only the few that differ. That column is dropped. Documents without id stay.
+    """
+    texts = docs.select("doc_id", "text")
+    if "whole_text" in docs.columns:
+        texts = texts.union(docs.where("whole_text is not null").select("doc_id", "whole_text"))
+        docs = docs.drop("whole_text")
+    texts = texts.where("doc_id is not null").withColumn("text_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(texts, id_col="text_key").select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    members = texts.select("doc_id", "text_key").distinct().join(groups, "text_key")
+    firsts = members.groupBy("component_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = members.join(firsts, "component_id").where("doc_id > first").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
