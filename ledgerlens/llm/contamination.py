@@ -48,6 +48,12 @@ def split_item(item: str, share: float) -> tuple[int, list[tuple[int, str]]]:
     return edits, [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Does ``text[start:end]`` begin and end at word boundaries?"""
+    return not (start > 0 and text[start - 1].isalnum() and text[start].isalnum()
+                or end < len(text) and text[end - 1].isalnum() and text[end].isalnum())
+
+
 def find_items(docs: DataFrame, items: DataFrame, share: float = 0.05, least_chars: int = 20, batch_chars: int = 4_000_000,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item, with at most ``share`` of its characters edited.
@@ -58,8 +64,8 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.05, least_cha
 
     Returns one row per document row and item found: doc_id, item_id, edits, and start and
     end of the text around the match (offsets in the text as ``plain`` writes it). Case and
-    white space do not count. Null or empty texts match nothing; nor do items shorter than
-    ``least_chars``, which occur anywhere by chance.
+    white space do not count. Null or empty texts match nothing. Items shorter than
+    ``least_chars`` must occur without edits and between word boundaries.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -67,13 +73,16 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.05, least_cha
     id_types = [source.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {id_types[0]}, item_id {id_types[1]}, edits int, start int, end int"
 
+    def share_for(item: str) -> float:
+        return share if len(item) >= least_chars else 0.0
+
     def search(batch_items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             import ahocorasick
 
             listed, where = batch_items.value, {}
             for n, (_, item) in enumerate(listed):
-                for at, piece in split_item(item, share)[1]:
+                for at, piece in split_item(item, share_for(item))[1]:
                     where.setdefault(piece, []).append((n, at))
             pieces = ahocorasick.Automaton()
             for piece, places in where.items():
@@ -90,7 +99,9 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.05, least_cha
                             if (n, begin) in seen or best.get(n, (1,))[0] == 0:
                                 continue
                             seen.add((n, begin))
-                            edits = int(len(item) * share)
+                            if len(item) < least_chars and not stands_alone(text, begin, begin + len(item)):
+                                continue
+                            edits = int(len(item) * share_for(item))
                             begin = max(0, begin - edits)
                             part = text[begin:begin + len(item) + 2 * edits]
                             exact = part.find(item)
@@ -107,7 +118,7 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.05, least_cha
     parts, held, size = [], [], 0
     for row in items.where("text is not null").select("item_id", "text").distinct().toLocalIterator():
         item = plain(row.text)
-        if len(item) < least_chars:
+        if not item:
             continue
         if size + len(item) > batch_chars and held:
             parts, held, size = [*parts, search(spark.sparkContext.broadcast(held))], [], 0

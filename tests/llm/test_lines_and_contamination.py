@@ -105,3 +105,11 @@ def test_items_are_found_with_edits(spark):
     assert got == want | {(None, 0)} and len(want) > 25
     assert {(x.doc_id, x.item_id) for x in find_items(docs, table, batch_chars=500).collect()} == got
     assert find_items(docs, table.limit(0)).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "42"), (3, "in  1969."), (4, " ")], "item_id long, text string")
+    texts = ["We went to PARIS, then home", "comparison of parisians", "it is 142 or 421", "(42)", "Comparis paris", "In\n1969. After", "in 1969", "begin 1969.", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(x.doc_id, x.item_id, x.edits) for share in (0.05, 0.3) for x in find_items(docs, items, share=share).collect()}
+    assert got == {(0, 1, 0), (3, 2, 0), (4, 1, 0), (5, 3, 0)}
