@@ -55,16 +55,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item, with or without id."""
+    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    leaks = find_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col="text_key").select(F.col("doc_id").alias("text_key")).distinct()
+    return keyed.join(leaks, "text_key", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents by source budget; repeats says how often the mix uses each."""
-    mix = mix_sources(docs, labelled_quality(read_table(spark, sf_dir, "labels"))).where("taken > 0")
-    mix = mix.groupBy("doc_id").agg(F.max(F.expr("int(taken div size)")).alias("repeats"))
-    return docs.join(mix, "doc_id").select(*docs.columns, "repeats")
+    """Choose documents by source budget; repeats says how often the mix uses each.
+    Documents without id take part like all others."""
+    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    mix = mix_sources(keyed, labelled_quality(read_table(spark, sf_dir, "labels")), keep=["text_key"]).where("taken > 0")
+    mix = mix.groupBy("text_key").agg(F.max(F.expr("int(taken div size)")).alias("repeats"))
+    return keyed.join(mix, "text_key").select(*docs.columns, "repeats")
 
 
 STAGES = [

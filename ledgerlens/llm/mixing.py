@@ -36,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: list[int], share: float, repeats:
 
 def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: list[int] = (5, 2, 1), share: float = 1.5,
                 repeats: float = 2.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", keep: list[str] = ()) -> DataFrame:
     """Choose how often the mix takes each document, so that each source gives its target.
 
     A source whose target exceeds its size first gives all its documents, once or more
@@ -46,19 +46,19 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: list
     taken if at least half of it fits.
 
     Returns one row per input row: doc_id, size (words), source_size, target and taken
-    (words taken, repeats counted). A null text has no words; a null source is a source of
+    (words taken, repeats counted), and the columns named in ``keep``. A null text has no words; a null source is a source of
     its own, and so is an empty name. The draw depends only on the seed, ids and sizes.
     """
     spark = docs.sparkSession
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORDS)).cast("long")
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"))
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"), *keep)
     if quality is None:
         sized = sized.withColumn("quality", F.lit(1.0))
     else:
         best = quality.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
         sized = sized.join(best, "doc_id", "left").fillna(1.0, ["quality"])
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    sized = materialize(sized.select("doc_id", "source", "size", (-F.log(chance) / F.col("quality")).alias("key")))
+    sized = materialize(sized.select("doc_id", "source", "size", *keep, (-F.log(chance) / F.col("quality")).alias("key")))
 
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), list(weights), share, repeats)
     # A source may hold most of the corpus, so its running total is made in slices of the keys.
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: list
     rest = F.col("target") - epochs * F.col("source_size")
     fits = F.col("words_before") + F.col("run") - F.col("size") / 2 <= rest
     return drawn.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * (epochs + fits.cast("int"))).cast("long").alias("taken"))
+                        (F.col("size") * (epochs + fits.cast("int"))).cast("long").alias("taken"), *keep)
 
 
 def labelled_quality(labels: DataFrame) -> DataFrame:

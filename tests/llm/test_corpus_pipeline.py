@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import cut_repeated_lines, keep_one_of_each_group
+from corpus_pipeline import cut_repeated_lines, drop_leaked_benchmarks, keep_one_of_each_group, mix_by_source
 
 
 def test_copies_leave_no_scraps(spark, sf_dir):
@@ -18,3 +18,13 @@ def test_copies_leave_no_scraps(spark, sf_dir):
     kept = keep_one_of_each_group(spark, cut, sf_dir)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == rows[:20]
+
+
+def test_documents_without_id_take_part(spark, tmp_path):
+    spark.createDataFrame([(1, "a benchmark text of some length")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(None, "see a benchmark text of some length here", "a"), (None, "one two three", "a"), (1, "four five", "a"), (2, "a benchmark text of some length", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = drop_leaked_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[1:3], key=str)
+    assert {x.text for x in mix_by_source(spark, clean, str(tmp_path)).collect()} == {"one two three", "four five"}
