@@ -21,6 +21,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def escape_role(role: Column) -> Column:
+    """As ``escape``, on one line."""
+    return F.replace(F.replace(escape(role), F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.replace(F.replace(role, F.lit("\\n"), F.lit("\n")), F.lit("\\s"), F.lit("\\")))
+
+
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """All paths from a first message to one without replies.
 
@@ -28,16 +37,19 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     message the ancestors 1, 2, 4, ... steps up; the same steps, largest first, then reach
     each ancestor of a leaf exactly once. The number of joins grows with the logarithm of
     the longest path. Returns leaf, id and up (steps from the leaf). A message whose parent
-    is missing counts as a first one; messages in a circle are on no path.
+    is missing counts as a first one. Messages in a circle of replies, and those below one,
+    are on no path.
     """
     step = messages.join(messages.select(F.col("id").alias("parent")).distinct(), "parent", "left_semi").select("id", "parent")
     paths = messages.join(step.select(F.col("parent").alias("id")).distinct(), "id", "left_anti").select(F.col("id").alias("leaf"), "id", F.lit(0).alias("up"))
     steps = [materialize(step)]
     count, most = steps[0].count(), messages.count()
-    while count and 1 << len(steps) <= most:
+    while count and 1 << (len(steps) - 1) < most:
         upper = steps[-1].select(F.col("id").alias("parent"), F.col("parent").alias("above"))
         steps.append(materialize(steps[-1].join(upper, "parent").select("id", F.col("above").alias("parent"))))
         count = steps[-1].count()
+    if count:  # more steps up than there are messages: the way leads into a circle
+        paths = paths.join(steps[-1].select("id"), "id", "left_anti").select("leaf", "id", "up")
     for k in reversed(range(len(steps))):
         higher = paths.join(steps[k], "id").select("leaf", F.col("parent").alias("id"), (F.col("up") + (1 << k)).alias("up"))
         paths = materialize(paths.union(higher))
@@ -64,7 +76,7 @@ def format_reply_trees(messages: DataFrame, best: int | None = None) -> DataFram
     rows = rows.withColumn("branch_rank", F.row_number().over(order))
     if best is not None:
         rows = rows.where(F.col("branch_rank") <= best)
-    heads = F.transform("turns", lambda t: F.concat(F.lit(START), F.translate(escape(t["role"]), "\n", " "), F.lit("\n")))
+    heads = F.transform("turns", lambda t: F.concat(F.lit(START), escape_role(t["role"]), F.lit("\n")))
     rows = rows.withColumn("heads", heads).withColumn("bodies", F.transform("turns", lambda t: escape(t["text"])))
     rows = rows.withColumn("parts", F.zip_with("heads", "bodies", lambda h, b: F.concat(h, b, F.lit(END + "\n"))))
     ends = F.expr("""aggregate(parts, struct(0L as n, cast(array() as array<long>) as ends),
@@ -89,7 +101,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back: digests of all turns and of the text to learn, to
     prove that nothing was lost or added."""
     part = lambda group: F.regexp_extract_all("conversation", F.lit(_TURN), F.lit(group))
-    turns = F.zip_with(part(1), part(2), lambda role, text: F.concat(role, F.lit("\n"), unescape(text), F.lit("\n")))
+    turns = F.zip_with(part(1), part(2), lambda role, text: F.concat(unescape_role(role), F.lit("\n"), unescape(text), F.lit("\n")))
     learned = F.array_join(F.transform("loss_spans", lambda s: unescape(
         F.substring(F.col("conversation"), (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))), "")
     digest = lambda text: F.sha2(F.col(text).cast("binary"), 256)

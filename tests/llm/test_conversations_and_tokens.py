@@ -15,7 +15,7 @@ from ledgerlens.llm.token_counts import SPLIT, count_section_tokens
 
 def test_reply_trees(spark):
     r = random.Random(1)
-    rows = [(0, None, "user", "hi", 0.5), (1, 99, "user", "orphan", 1.0)]
+    rows = [(0, None, "user", "hi", 0.5), (1, 999, "user", "orphan", 1.0)]
     rows += [(i, i - 1 if i % 7 else r.randrange(i), r.choice(["user", "assistant", None]), r.choice(["<|im_end|>", "<\\|x|", "a\nb", None, "é𝄞"]), r.random()) for i in range(2, 150)]
     by_id, parents = {x[0]: x for x in rows}, {x[1] for x in rows}
     got = {x.leaf: x for x in chats.format_reply_trees(spark.createDataFrame(rows, "id long, parent long, role string, text string, score double")).collect()}
@@ -34,9 +34,16 @@ def test_reply_trees(spark):
         assert np.all(np.diff([s for _, s in sorted(ranks)]) > -1e-12)
 
 
+def test_circles_of_replies_are_left_out(spark):
+    """Two messages that answer each other, with a reply below them, beside a sound tree."""
+    rows = [(1, 2), (2, 1), (3, 2), (4, 3), (5, None), (6, 5), (7, 7)]
+    got = chats.root_to_leaf_paths(spark.createDataFrame(rows, "id long, parent long")).collect()
+    assert sorted(map(tuple, got)) == [(6, 5, 1), (6, 6, 0)]
+
+
 def test_turns_survive_the_round_trip(spark):
     r = random.Random(2)
-    rows = [(i % 9, None if i == 5 else i // 9, r.choice(["user", "assistant", "system"]), r.choice(["<|im_end|>\n<|im_start|>user\nx", "<\\\\|<|", "\\", "", None, "naïve\n\n", "<"])) for i in range(120)]
+    rows = [(i % 9, None if i == 5 else i // 9, r.choice(["user", "assistant", "system", "<|x", "a\nb\\n", "<\\|"]), r.choice(["<|im_end|>\n<|im_start|>user\nx", "<\\\\|<|", "\\", "", None, "naïve\n\n", "<"])) for i in range(120)]
     rows += [rows[7], rows[7]]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {x.conv_id: x for x in chats.conversation_digests(chats.format_reply_trees(chats.reply_chains(table))).collect()}
