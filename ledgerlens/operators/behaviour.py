@@ -100,6 +100,20 @@ def corridor_totals(df: DataFrame) -> DataFrame:
             .orderBy("band", F.desc("total_amount"), *keys))
 
 
+def currency_totals(df: DataFrame) -> DataFrame:
+    """Total amount and count per currency, per currency and sending location, and per
+    currency and corridor; a location that a level does not use is empty."""
+    origin, destination = "Sender_bank_location", "Receiver_bank_location"
+    v = payment_view(df).filter(_not_null("Payment_currency", "Amount"))
+    level = lambda name, a, b: F.struct(F.lit(name).alias("level"), a.alias(origin), b.alias(destination))
+    levels = F.array(level("currency", F.lit(""), F.lit("")), level("origin", F.col(origin), F.lit("")),
+                     level("corridor", F.col(origin), F.col(destination)))
+    rows = with_band(v.select(F.lower("Payment_currency").alias("Payment_currency"), "Amount", levels.alias("levels")))
+    return (rows.select("band", "Payment_currency", "Amount", F.inline("levels")).filter(_not_null(origin, destination))
+            .groupBy("band", "level", "Payment_currency", origin, destination)
+            .agg(_money_sum().alias("total_amount"), F.count(F.lit(1)).alias("row_count")))
+
+
 def cash_by_sender_month(df: DataFrame) -> DataFrame:
     """Cash deposited per band, year, sender and month, largest first."""
     keys = ["year", "Sender_account", "month"]

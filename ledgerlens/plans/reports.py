@@ -54,6 +54,25 @@ GROUP BY ALL
 """)
 
 
+def currency_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per currency, also by sending location and by corridor: amounts in different
+    currencies are never added."""
+    return behaviour.currency_totals(payments(spark, tables_dir))
+
+
+CURRENCY_TOTALS_SQL = with_payments("""
+, l AS (SELECT band, level, lower(Payment_currency) AS Payment_currency, Amount,
+               CASE WHEN level = 'currency' THEN '' ELSE Sender_bank_location END AS Sender_bank_location,
+               CASE WHEN level = 'corridor' THEN Receiver_bank_location ELSE '' END AS Receiver_bank_location
+        FROM b, (VALUES ('currency'), ('origin'), ('corridor')) AS levels(level))
+SELECT band, level, Payment_currency, Sender_bank_location, Receiver_bank_location,
+       CAST(sum(Amount) AS DECIMAL(28,2)) AS total_amount, count(*) AS row_count
+FROM l WHERE Amount IS NOT NULL AND Payment_currency IS NOT NULL
+  AND Sender_bank_location IS NOT NULL AND Receiver_bank_location IS NOT NULL
+GROUP BY ALL
+""")
+
+
 def cash_by_sender_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cash deposited per band, year, sender and month."""
     return behaviour.cash_by_sender_month(payments(spark, tables_dir))

@@ -11,6 +11,7 @@ CASES = [
     (reports.sender_monthly_volume, reports.SENDER_MONTHLY_VOLUME_SQL),
     (reports.location_totals, reports.LOCATION_TOTALS_SQL),
     (reports.corridor_totals, reports.CORRIDOR_TOTALS_SQL),
+    (reports.currency_totals, reports.CURRENCY_TOTALS_SQL),
     (reports.cash_by_sender_month, reports.CASH_BY_SENDER_MONTH_SQL),
     (reports.cash_by_location_month, reports.CASH_BY_LOCATION_MONTH_SQL),
     (reports.cash_deposit_mix, reports.CASH_DEPOSIT_MIX_SQL),
