@@ -67,6 +67,15 @@ FROM (SELECT *, {_DATE_SQL} AS __d, {_TIME_SQL} AS __t FROM __THIS__)
 SLOT_COLUMNS = [f"f_{s}" for s in NUMERIC_SLOTS]
 
 
+# Valid raw inputs for rows that can't be scored; their result is blanked afterwards.
+STAND_INS = {"Date": "2000-01-01", "Time": "00:00:00", "Sender_account": 0, "Receiver_account": 0, "Amount": 0}
+
+
+def category_inputs(include_typology: bool = False) -> list[str]:
+    """Columns with the stripped categories that the indexer reads."""
+    return [f"c_{c}" for c in CATEGORICAL_COLUMNS + (["Laundering_type"] if include_typology else [])]
+
+
 def usable(require_accounts: bool = True) -> Column:
     """Rows whose features can be built: label and amount present (and both
     accounts, unless not required), strictly valid Date and Time."""

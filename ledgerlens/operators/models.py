@@ -9,8 +9,8 @@ Design choices:
   frequency index, so predictions cannot come out inverted;
 * a model is one ``PipelineModel``: raw-column preparation, indexers, assembler,
   scaler and classifier, so scoring applies exactly the fitted stages;
-* the training set is persisted once, because indexer, scaler and every tree
-  level each take a pass over it.
+* texts are parsed once, and every later pass (indexer, scaler, each tree level)
+  reads only the parsed inputs or the finished vectors.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 import concurrent.futures as cf
 import logging
 import time
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import metrics
 from ledgerlens.operators.sampling import fold_by_key, oversample_classes, split_by_key
-from ledgerlens.schema import MODEL_NAME
+from ledgerlens.schema import CATEGORICAL_COLUMNS, MODEL_NAME
 from ledgerlens.session import materialize
 from ledgerlens.sources import store
 
@@ -44,64 +46,63 @@ FOREST_BINS = 128
 SEED = 42
 
 
-def labelled(df: DataFrame, label_col: str = "Is_laundering") -> DataFrame:
-    return df.withColumn(LABEL, F.col(label_col).cast("double"))
+@dataclass(frozen=True)
+class TrainingSet:
+    """Payments made ready for training: fitted feature stages (raw payments to vectors), and
+    txn_id, label and features of the balanced training rows and the untouched test rows.
+    ``test_rows`` are the test payments as they came, for models with stages of their own."""
 
+    stages: PipelineModel
+    train: DataFrame
+    test: DataFrame
+    test_rows: DataFrame
 
-checkpointed = materialize
 
+def training_set(df: DataFrame, test_share: float = 0.3, seed: int = SEED, scaler: str = "standard",
+                 include_typology: bool = False) -> TrainingSet:
+    """Split usable payments by txn_id, balance the classes of the training part, and fit the
+    feature stages on it.
 
-def split_and_balance(df: DataFrame, test_share: float = 0.3, seed: int = SEED,
-                      require_accounts: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(training rows oversampled to balance, untouched test rows) of the usable
-    rows, split by txn_id."""
-    rows = checkpointed(split_by_key(df.filter(feat.usable(require_accounts)), "txn_id", test_share, seed))
-    train = oversample_classes(rows.filter(F.col("split") == "train"), "Is_laundering", seed)
-    test = rows.filter(F.col("split") == "test")
-    return labelled(train), labelled(test)
+    Texts are parsed once. Only the parsed inputs are kept, spread by txn_id so that a table
+    that arrives in few pieces still trains on all cores.
+    """
+    usable = split_by_key(df.filter(feat.usable()), "txn_id", test_share, seed)
+    parse, *rest = feat.feature_pipeline(scaler, include_typology).getStages()
+    inputs = ["txn_id", "split", "Is_laundering", *feat.SLOT_COLUMNS, *feat.category_inputs(include_typology)]
+    rows = materialize(parse.transform(usable).select(inputs).repartition("txn_id"))
+    train = oversample_classes(rows.filter("split = 'train'"), "Is_laundering", seed).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = Pipeline(stages=rest).fit(train)
+    ready = lambda part: fitted.transform(part).select("txn_id", F.col("Is_laundering").cast("double").alias(LABEL), "features")
+    vectors = materialize(ready(train))
+    train.unpersist()
+    return TrainingSet(PipelineModel([parse, *fitted.stages]), vectors, ready(rows.filter("split = 'test'")),
+                       usable.filter("split = 'test'").withColumn(LABEL, F.col("Is_laundering").cast("double")))
 
 
 def forest(num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
-           max_bins: int = FOREST_BINS, seed: int = SEED, features: str = "features") -> RandomForestClassifier:
+           max_bins: int = FOREST_BINS, seed: int = SEED) -> RandomForestClassifier:
     # Deep trees: cache each row's node ids between levels instead of walking the
     # trees again, and give the split statistics more room so each pass over the
     # data grows more nodes.
-    return RandomForestClassifier(featuresCol=features, labelCol=LABEL, numTrees=num_trees,
+    return RandomForestClassifier(featuresCol="features", labelCol=LABEL, numTrees=num_trees,
                                   maxDepth=max_depth, maxBins=max_bins, seed=seed,
                                   cacheNodeIds=max_depth > 8)
 
 
-def forest_pipeline(scaler: str | None = "standard", include_typology: bool = False,
-                    **forest_args) -> Pipeline:
-    stages = feat.feature_pipeline(scaler=scaler, include_typology=include_typology).getStages()
-    return Pipeline(stages=[*stages, forest(**forest_args)])
-
-
-def fit_persisted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit on a persisted copy of ``train``; the copy is released afterwards."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return pipeline.fit(cached)
-    finally:
-        cached.unpersist()
+def with_stages(data: TrainingSet, classifier) -> PipelineModel:
+    """A fitted classifier with the feature stages before it: it scores raw payments."""
+    return PipelineModel([*data.stages.stages, classifier])
 
 
 def laundering_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("laundering_probability", vector_to_array("probability")[1])
 
 
-def split_metrics(model: PipelineModel, parts: dict[str, DataFrame]) -> DataFrame:
-    """One row per split: weighted F1, precision and recall of the model."""
-    out = None
-    for name, rows in parts.items():
-        m = metrics.weighted_metrics(model.transform(rows), LABEL, "prediction")
-        wide = (m.groupBy().pivot("metric", ["f1", "weightedPrecision", "weightedRecall"])
-                .agg(F.first("value"))
-                .select(F.lit(name).alias("split"), F.col("f1").alias("f1_score"),
-                        F.col("weightedPrecision").alias("precision_score"),
-                        F.col("weightedRecall").alias("recall_score")))
-        out = wide if out is None else out.unionByName(wide)
-    return out
+def split_metrics(classifier, parts: dict[str, DataFrame]) -> DataFrame:
+    """One row per split of feature vectors: weighted F1, precision and recall."""
+    scored = reduce(DataFrame.unionByName, [classifier.transform(rows).select(F.lit(name).alias("split"), LABEL, "prediction") for name, rows in parts.items()])
+    return metrics.weighted_scores(scored, LABEL, "prediction", ["split"]).select(
+        "split", F.col("f1").alias("f1_score"), F.col("weightedPrecision").alias("precision_score"), F.col("weightedRecall").alias("recall_score"))
 
 
 def test_metrics(scored: DataFrame, names: list[str], with_auc: bool = False) -> DataFrame:
@@ -113,16 +114,14 @@ def test_metrics(scored: DataFrame, names: list[str], with_auc: bool = False) ->
     return m
 
 
-def boosted_trees(train: DataFrame, test: DataFrame, seed: int = SEED) -> DataFrame:
+def boosted_trees(data: TrainingSet, seed: int = SEED) -> DataFrame:
     """Gradient-boosted trees on the standard-scaled 14 slots; each test row with
     its laundering probability and the 0.5-threshold prediction."""
-    stages = feat.feature_pipeline(scaler="standard").getStages()
-    gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, seed=seed)
-    model = fit_persisted(Pipeline(stages=[*stages, gbt]), train)
-    scored = laundering_probability(model.transform(test))
+    model = GBTClassifier(featuresCol="features", labelCol=LABEL, seed=seed).fit(data.train)
     p = F.col("laundering_probability")
-    return scored.select("txn_id", "Is_laundering", p.alias("probability"),
-                         F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+    return laundering_probability(model.transform(data.test)).select(
+        "txn_id", F.col(LABEL).cast("int").alias("Is_laundering"), p.alias("probability"),
+        F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
 def cross_validate(df: DataFrame, grid: list[dict], folds: int = 3, seed: int = SEED,
@@ -131,7 +130,8 @@ def cross_validate(df: DataFrame, grid: list[dict], folds: int = 3, seed: int =
     txn_id. Feature stages are fitted once per fold on its oversampled training
     rows; the forests of one fold share that persisted, transformed training set
     and are fitted concurrently (Spark schedules the jobs side by side)."""
-    rows = checkpointed(fold_by_key(df.filter(feat.usable()), "txn_id", folds, seed))
+    rows = materialize(fold_by_key(df.filter(feat.usable()), "txn_id", folds, seed))
+    labelled = lambda part: part.withColumn(LABEL, F.col("Is_laundering").cast("double"))
     results = []
     for k in range(folds):
         train = labelled(oversample_classes(rows.filter(F.col("fold") != k), "Is_laundering", seed))
@@ -183,14 +183,15 @@ def save_version(spark, model: PipelineModel, model_root: str, version_dir: str,
 
 
 def published_versions(spark, model_root: str) -> DataFrame:
-    """Listing of the version folders under ``model_root`` in the shape of the
-    registry table: version_dir, model_name, published_at, complete."""
+    """Listing of the version folders under ``model_root`` in the shape of the registry
+    table: version_dir, model_name, published_at, complete. A version counts as published
+    from the moment its completion marker was written."""
     rows = []
     for name, _ in store.list_dirs(spark, model_root):
-        complete = store.path_exists(spark, f"{model_root.rstrip('/')}/{name}/{COMPLETE_MARKER}/_SUCCESS")
-        rows.append((name, MODEL_NAME, complete))
-    df = spark.createDataFrame(rows, "version_dir string, model_name string, complete boolean")
-    return df.withColumn("published_at", F.current_timestamp())
+        at = store.modified_at(spark, f"{model_root.rstrip('/')}/{name}/{COMPLETE_MARKER}/_SUCCESS")
+        rows.append((name, MODEL_NAME, at, at is not None))
+    listed = spark.createDataFrame(rows, "version_dir string, model_name string, millis long, complete boolean")
+    return listed.select("version_dir", "model_name", F.timestamp_millis("millis").alias("published_at"), "complete")
 
 
 def next_version(existing_versions: list[int]) -> str:
@@ -204,15 +205,13 @@ def load_version(model_root: str, version_dir: str, model_name: str = MODEL_NAME
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus prediction (1.0 laundering, 0.0 not) and the
-    laundering probability; rows whose features cannot be built get nulls instead
-    of failing the job. Buildable and other rows are scored separately and
-    unioned, so no join is needed to put them back together."""
+    """``keep`` columns plus prediction (1.0 laundering, 0.0 not) and the laundering
+    probability. Rows whose features cannot be built go through with stand-in values and get
+    nulls, so that everything is scored in one pass."""
     ok = feat.features_buildable()
-    good = laundering_probability(model.transform(df.filter(ok)))
-    bad = df.filter(~ok)
-    scored = good.select(*keep, F.col("prediction").cast("double").alias("prediction"),
-                         F.col("laundering_probability").alias("probability"))
-    missing = bad.select(*keep, F.lit(None).cast("double").alias("prediction"),
-                         F.lit(None).cast("double").alias("probability"))
-    return scored.unionByName(missing)
+    inputs = [F.when(ok, F.col(c)).otherwise(F.lit(v).cast(df.schema[c].dataType)).alias(c) for c, v in feat.STAND_INS.items()]
+    categories = [c for c in (*CATEGORICAL_COLUMNS, "Laundering_type") if c in df.columns]
+    rows = df.select(F.struct(*keep).alias("__kept"), ok.alias("__ok"), *inputs, *categories)
+    scored = laundering_probability(model.transform(rows))
+    shown = lambda c, name: F.when(F.col("__ok"), F.col(c).cast("double")).alias(name)
+    return scored.select("__kept.*", shown("prediction", "prediction"), shown("laundering_probability", "probability"))

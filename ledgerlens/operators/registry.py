@@ -3,7 +3,7 @@
 Models are published as ``<root>/<epoch seconds>/<model name>``; a version is
 usable when its folder name is all ASCII digits and its save is complete. The
 listing of version folders is small and grows only with the number of trainings,
-never with the data, so it is collected to the driver under an explicit bound.
+never with the data, so the driver reads it.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_RELEASES = 100_000
-
 
 def usable_versions(releases: DataFrame) -> DataFrame:
     """Complete (null counts as not complete), all-digit version folders, with the
@@ -42,9 +40,7 @@ def model_at_arrival(arrivals: DataFrame, releases: DataFrame, time_col: str = "
     arrival is paired with every version."""
     steps_rows = (usable_versions(releases)
                   .select(F.unix_micros("published_at").alias("t"), "version", "version_dir", "published_at")
-                  .limit(MAX_RELEASES + 1).collect())
-    if len(steps_rows) > MAX_RELEASES:
-        raise ValueError("too many model versions to broadcast")
+                  .collect())
     steps_rows.sort(key=lambda r: (r["t"], r["version"]))
     best = None
     steps = []  # (start time, best version row so far)

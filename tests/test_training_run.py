@@ -1,25 +1,92 @@
-"""The end-to-end training run: first run publishes, a rerun against the
-published model is rejected by the gate."""
+"""Whole training runs, the choice between two models, and restored versions."""
 
 import os
-import tempfile
 
-from ledgerlens.operators import models, registry
-from ledgerlens.plans.training import train_end_to_end
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import models, registry, scoring
+from ledgerlens.plans import modeling, published_models, training
+from ledgerlens.sources import store
 from ledgerlens.sources.tables import payments
 
+NO_RELEASES = "version_dir string, model_name string, published_at timestamp, complete boolean"
+
 
-def test_first_run_publishes_then_gate_rejects(spark, small_dir):
-    work = tempfile.mkdtemp(prefix="ledgerlens-train-")
-    root = os.path.join(work, "models")
-    none = spark.createDataFrame([], "version_dir string, model_name string, published_at timestamp, "
-                                     "complete boolean")
-    first = train_end_to_end(spark, payments(spark, small_dir), none, root, os.path.join(work, "run1"))
-    assert first["decision"]["model_accepted"] is True and first["decision"]["changed_accuracy"] is None
-    version = first["published_version"]
-    assert version is not None and version.isdigit()
+def test_first_run_publishes_then_gate_rejects(spark, small_dir, tmp_path):
+    root, rows = f"{tmp_path}/models", payments(spark, small_dir)
+    first = training.train_and_publish(rows, spark.createDataFrame([], NO_RELEASES), root, f"{tmp_path}/run1").first()
+    assert first.ingested_rows == rows.count() and first.model_accepted
+    assert first.changed_accuracy is None and first.best_model_version is None and first.published_version.isdigit()
+    assert all(0 <= s <= 1 for s in (first.f1_test, first.precision_test, first.recall_test))
     listed = models.published_versions(spark, root)
-    assert [r["version_dir"] for r in registry.latest_model_version(listed).collect()] == [version]
-    second = train_end_to_end(spark, payments(spark, small_dir), listed, root, os.path.join(work, "run2"))
-    assert second["decision"]["model_accepted"] is False
-    assert second["published_version"] is None
+    assert [r["version_dir"] for r in registry.latest_model_version(listed).collect()] == [first.published_version]
+    second = training.train_and_publish(rows, listed, root, f"{tmp_path}/run2").first()
+    assert (second.model_accepted, second.changed_accuracy, second.published_version) == (False, 0.0, None)
+    assert second.best_model_version == first.published_version
+
+
+@pytest.mark.parametrize("stage", ["write_features", "missing_report", "compare_with_published"])
+def test_a_failed_stage_publishes_nothing(spark, small_dir, tmp_path, monkeypatch, stage):
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    owner = {"write_features": training, "missing_report": training.quality, "compare_with_published": scoring}[stage]
+    monkeypatch.setattr(owner, stage, fail)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        training.train_and_publish(payments(spark, small_dir), spark.createDataFrame([], NO_RELEASES), f"{tmp_path}/models", f"{tmp_path}/run")
+    assert store.list_dirs(spark, f"{tmp_path}/models") == []
+
+
+def test_missing_column_stops_the_run(spark, small_dir, tmp_path):
+    with pytest.raises(Exception, match="Amount"):
+        training.train_and_publish(payments(spark, small_dir).drop("Amount"), spark.createDataFrame([], NO_RELEASES), f"{tmp_path}/m", f"{tmp_path}/run")
+
+
+def test_a_much_better_model_is_accepted(spark, small_dir, tmp_path):
+    """The published model learned from turned labels, so it is wrong almost everywhere."""
+    data = models.training_set(payments(spark, small_dir))
+    good = models.with_stages(data, models.forest(5).fit(data.train))
+    bad = models.with_stages(data, models.forest(5).fit(data.train.withColumn("label", 1 - F.col("label"))))
+    root = f"{tmp_path}/models"
+    models.save_version(spark, bad, root, "1000")
+    listed = models.published_versions(spark, root)
+    decision = scoring.compare_with_published(good, data.test_rows, listed, root, f"{tmp_path}/decisions").first()
+    assert decision.model_accepted and decision.changed_accuracy > 0.5
+    published = scoring.publish(spark, good, True, listed, root).first()
+    assert int(published.version_dir) > 1000
+    listed = models.published_versions(spark, root)
+    decision = scoring.compare_with_published(bad, data.test_rows, listed, root, f"{tmp_path}/decisions").first()
+    assert not decision.model_accepted and decision.best_model_version == published.version_dir
+    assert scoring.publish(spark, bad, False, listed, root).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/decisions").count() == 2
+
+
+def test_restored_versions_have_their_own_settings(spark, small_dir, tmp_path):
+    releases = spark.createDataFrame([("10", 3, 2), ("20", 4, 3), ("30", 3, 2), ("40", 9, 9)], "version_dir string, num_trees int, max_depth int")
+    published_models.restore_versions(models.training_set(payments(spark, small_dir)), releases, f"{tmp_path}", ["10", "20", "30"])
+    forests = {v: models.load_version(f"{tmp_path}", v).stages[-1] for v in ("10", "20", "30")}
+    assert {v: f.getNumTrees for v, f in forests.items()} == {"10": 3, "20": 4, "30": 3}
+    assert max(t.depth for t in forests["20"].trees) == 3 and not os.path.exists(f"{tmp_path}/40")
+
+
+def test_feature_tables(spark, small_dir):
+    """Ids stay on one side, training classes are balanced, and slots are z-scored."""
+    out = modeling.build_training_features(spark, small_dir).persist()
+    assert out.groupBy("txn_id").agg(F.countDistinct("split").alias("n")).where("n > 1").count() == 0
+    sizes = {(r.split, r.label): r["count"] for r in out.groupBy("split", "label").count().collect()}
+    assert sizes["train", 1] == pytest.approx(sizes["train", 0], rel=0.1) and sizes["test", 1] < sizes["test", 0] / 10
+    train = out.where("split = 'train'").select(*[F.col("features")[i].alias(f"f{i}") for i in range(14)])
+    stats = train.agg(*[f(c) for c in train.columns for f in (F.avg, F.stddev_samp)]).first()
+    assert all(abs(m) < 1e-6 for m in stats[::2]) and all(s == pytest.approx(1, abs=1e-6) or s == 0 for s in stats[1::2])
+
+
+def test_forest_reports(spark, small_dir):
+    first, again = (sorted(map(tuple, modeling.train_forest(spark, small_dir).collect())) for _ in range(2))
+    assert first == again and [r[0] for r in first] == ["test", "train"]
+    assert all(0.5 < score <= 1 for r in first for score in r[1:])
+    boosted = modeling.boosted_trees(spark, small_dir).collect()
+    assert all(0 <= r.probability <= 1 and r.prediction == float(r.probability > 0.5) for r in boosted)
+    for job in (modeling.calendar_only_forest, modeling.notebook_forest_metrics):
+        scores = {r.metric: r.value for r in job(spark, small_dir).collect()}
+        assert scores["accuracy"] == pytest.approx(scores["weightedRecall"]) and all(0 <= v <= 1 for v in scores.values())
