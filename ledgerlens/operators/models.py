@@ -58,24 +58,38 @@ class TrainingSet:
     test_rows: DataFrame
 
 
+def parsed_inputs(rows: DataFrame, keep: list[str], include_typology: bool = False) -> DataFrame:
+    """Parse the texts of usable payments once. Only the parsed inputs are kept, spread by
+    txn_id so that a table that arrives in few pieces still trains on all cores."""
+    parse = feat.feature_pipeline(include_typology=include_typology).getStages()[0]
+    inputs = [*keep, "txn_id", "Is_laundering", *feat.SLOT_COLUMNS, *feat.category_inputs(include_typology)]
+    return materialize(parse.transform(rows).select(inputs).repartition("txn_id"))
+
+
+def fit_features(train: DataFrame, seed: int = SEED, scaler: str = "standard",
+                 include_typology: bool = False) -> tuple[PipelineModel, DataFrame]:
+    """Balance the classes of parsed training rows and fit the feature stages on them. Returns
+    the fitted stages and the vectors of the balanced rows."""
+    balanced = oversample_classes(train, "Is_laundering", seed).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = Pipeline(stages=feat.feature_pipeline(scaler, include_typology).getStages()[1:]).fit(balanced)
+    vectors = materialize(feature_vectors(fitted, balanced))
+    balanced.unpersist()
+    return fitted, vectors
+
+
+def feature_vectors(fitted: PipelineModel, parsed: DataFrame) -> DataFrame:
+    return fitted.transform(parsed).select("txn_id", F.col("Is_laundering").cast("double").alias(LABEL), "features")
+
+
 def training_set(df: DataFrame, test_share: float = 0.3, seed: int = SEED, scaler: str = "standard",
                  include_typology: bool = False) -> TrainingSet:
     """Split usable payments by txn_id, balance the classes of the training part, and fit the
-    feature stages on it.
-
-    Texts are parsed once. Only the parsed inputs are kept, spread by txn_id so that a table
-    that arrives in few pieces still trains on all cores.
-    """
+    feature stages on it."""
     usable = split_by_key(df.filter(feat.usable()), "txn_id", test_share, seed)
-    parse, *rest = feat.feature_pipeline(scaler, include_typology).getStages()
-    inputs = ["txn_id", "split", "Is_laundering", *feat.SLOT_COLUMNS, *feat.category_inputs(include_typology)]
-    rows = materialize(parse.transform(usable).select(inputs).repartition("txn_id"))
-    train = oversample_classes(rows.filter("split = 'train'"), "Is_laundering", seed).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = Pipeline(stages=rest).fit(train)
-    ready = lambda part: fitted.transform(part).select("txn_id", F.col("Is_laundering").cast("double").alias(LABEL), "features")
-    vectors = materialize(ready(train))
-    train.unpersist()
-    return TrainingSet(PipelineModel([parse, *fitted.stages]), vectors, ready(rows.filter("split = 'test'")),
+    rows = parsed_inputs(usable, ["split"], include_typology)
+    fitted, train = fit_features(rows.filter("split = 'train'"), seed, scaler, include_typology)
+    parse = feat.feature_pipeline(include_typology=include_typology).getStages()[0]
+    return TrainingSet(PipelineModel([parse, *fitted.stages]), train, feature_vectors(fitted, rows.filter("split = 'test'")),
                        usable.filter("split = 'test'").withColumn(LABEL, F.col("Is_laundering").cast("double")))
 
 
@@ -160,6 +174,40 @@ def cross_validate(df: DataFrame, grid: list[dict], folds: int = 3, seed: int =
                             & (F.col("max_bins") == best["max_bins"]))
 
 
+def walk_forward(df: DataFrame, seed: int = SEED, parallelism: int = 3) -> DataFrame:
+    """Train on all months before each one and score it, as regular retraining would.
+
+    Features are fitted anew for every month, on its training rows alone. Months are few, so
+    the driver goes through them, some at a time. Returns a row per month but the first: year,
+    month, train_rows (before resampling), test_rows, laundering_rows, alerts, and precision,
+    recall and auc for laundering; null where they are not defined.
+    """
+    spark = df.sparkSession
+    rows = parsed_inputs(df.filter(feat.usable() & F.col("Is_laundering").isin(0, 1)), [])
+    at = (F.col("f_year") * 12 + F.col("f_month") - 1).cast("int")
+    months = {r["at"]: r for r in rows.groupBy(at.alias("at")).agg(F.count("*").alias("n"), F.sum("Is_laundering").alias("laundering")).collect()}
+
+    def replay(month: int) -> tuple:
+        past = [r for m, r in months.items() if m < month]
+        n, laundering = sum(r["n"] for r in past), sum(r["laundering"] for r in past)
+        alerts = precision = recall = auc = None
+        if 0 < laundering < n:
+            fitted, train = fit_features(rows.filter(at < month), seed)
+            scored = forest(seed=seed).fit(train).transform(feature_vectors(fitted, rows.filter(at == month)))
+            scored = laundering_probability(scored).select(LABEL, "prediction", "laundering_probability").persist()
+            alerts, caught = scored.agg(F.count_if(F.expr("prediction = 1")), F.count_if(F.expr(f"prediction = 1 and {LABEL} = 1"))).first()
+            precision = caught / alerts if alerts else None
+            recall = caught / months[month]["laundering"] if months[month]["laundering"] else None
+            auc = metrics.roc_auc(scored, "laundering_probability", LABEL).first()["auc"]
+            scored.unpersist()
+        return month // 12, month % 12 + 1, n, months[month]["n"], months[month]["laundering"], alerts, precision, recall, auc
+
+    with cf.ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(replay, sorted(months)[1:]))
+    return spark.createDataFrame(results, "year int, month int, train_rows long, test_rows long, laundering_rows long, "
+                                          "alerts long, precision double, recall double, auc double")
+
+
 # ---------------------------------------------------------------- model versions
 
 def version_path(model_root: str, version_dir: str, model_name: str = MODEL_NAME) -> str:

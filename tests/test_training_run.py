@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import models, registry, scoring
+from ledgerlens.operators import metrics, models, registry, scoring
 from ledgerlens.plans import modeling, published_models, training
 from ledgerlens.sources import store
 from ledgerlens.sources.tables import payments
@@ -90,3 +90,22 @@ def test_forest_reports(spark, small_dir):
     for job in (modeling.calendar_only_forest, modeling.notebook_forest_metrics):
         scores = {r.metric: r.value for r in job(spark, small_dir).collect()}
         assert scores["accuracy"] == pytest.approx(scores["weightedRecall"]) and all(0 <= v <= 1 for v in scores.values())
+
+
+def test_threshold_curve(spark):
+    scored = spark.createDataFrame([(0.9, 1.0), (0.7, 1.0), (0.7, 0.0), (0.1, 0.0)], "score double, label double")
+    got = sorted(map(tuple, metrics.threshold_curve(scored, "score").collect()), reverse=True)
+    assert got == [(0.9, 1, 1, 1.0, 0.5), (0.7, 3, 2, 2 / 3, 1.0), (0.1, 4, 2, 0.5, 1.0)]
+    assert metrics.threshold_curve(scored.limit(0), "score").count() == 0
+
+
+def test_walk_forward(spark, small_dir):
+    """Counts follow from the months; a first month without laundering gives no scores."""
+    rows = payments(spark, small_dir).where("not (Is_laundering = 1 and trim(Date) < '2022-11')")
+    got = models.walk_forward(rows.where("trim(Date) < '2023-02'")).orderBy("year", "month").collect()
+    assert [(r.year, r.month) for r in got] == [(2022, 11), (2022, 12), (2023, 1)]
+    assert all(b.train_rows == a.train_rows + a.test_rows for a, b in zip(got, got[1:]))
+    assert (got[0].alerts, got[0].precision, got[0].recall, got[0].auc) == (None,) * 4
+    for r in got[1:]:
+        assert 0 <= r.alerts <= r.test_rows and 0 <= r.auc <= 1
+        assert (r.precision or 0) * r.alerts == pytest.approx((r.recall or 0) * r.laundering_rows)
