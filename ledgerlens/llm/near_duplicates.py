@@ -187,16 +187,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     firsts = sets.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"))
     firsts = materialize(firsts)
     nodes = firsts.select("node", "n", "sketch")
-    texts = source.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
 
     bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("sketch"), i * (2 * BAND) + 1, F.lit(2 * BAND)))))
     banded = nodes.select("node", "n", bands.alias("band"))
     pivots = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"),
                                         F.min_by("node", F.xxhash64("node", "band")).alias("random"))
-    pairs = (banded.join(pivots.where("first < last"), "band")
+    pairs = materialize(banded.join(pivots.where("first < last"), "band")
              .select("node", F.explode(F.array_distinct(F.array("first", "random"))).alias("pivot"))
              .where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+    # Only documents that share a band value with another are ever compared.
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = materialize(source.join(compared, "doc_id", "left_semi"))
 
     side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b")
