@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import fingerprints as fp
+from ledgerlens.session import materialize
 
 
 DONE = "transform(filter(marks, m -> m.done), m -> m.at) as done"
@@ -75,6 +76,14 @@ def occurrences(keyed: DataFrame, runs: Runs) -> DataFrame:
     return keyed.select("doc_id", "row_key", "text").mapInArrow(find, schema)
 
 
+def repeated_occurrences(keyed: DataFrame, runs: Runs) -> DataFrame:
+    """The occurrences whose seed stands in several places. Most anchors occur once; they are
+    counted by seed alone and left out before anything else is shuffled or written."""
+    found = occurrences(keyed, runs)
+    repeated = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    return materialize(found.join(repeated, "seed", "left_semi"))
+
+
 def open_runs(keyed: DataFrame, marks: DataFrame, runs: Runs) -> DataFrame:
     """Runs still to be compared: those without an anchor found once and with an open one.
 

@@ -32,10 +32,8 @@ def drop_repeated_words(docs: DataFrame, length: int = 50, gram: int = 12,
     ship_package(docs.sparkSession)
     runs = seeds.Runs("words", length, gram)
     keyed = seeds.with_key(docs, id_col, text_col)
-    found = seeds.occurrences(keyed.where("doc_id is not null"), runs)
-
-    # The condition keeps both uses of this table alike, so that it is made and shuffled once.
-    contexts = found.groupBy("seed", "context").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("last is not null")
+    found = seeds.repeated_occurrences(keyed.where("doc_id is not null"), runs)
+    contexts = found.groupBy("seed", "context").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     shared = (contexts.groupBy("seed").agg(F.count("*").alias("contexts"), F.min("owner").alias("a"), F.max("last").alias("b"))
               .where("a < b").select("seed", "contexts"))
     known = contexts.join(shared, "seed").select("seed", "context", "owner", "contexts")

@@ -57,13 +57,12 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
     runs = seeds.Runs("bytes", length, gram)
     bins = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = seeds.with_key(docs.withColumn(id_col, F.col(id_col).cast("long")), id_col, text_col)
-    found = seeds.occurrences(keyed.where("doc_id is not null"), runs)
+    found = seeds.repeated_occurrences(keyed.where("doc_id is not null"), runs)
 
     # Documents need an order only if the first copy stays.
     place = ["doc_id", "row_key", "at"] if keep_first else ["row_key", "at"]
     fields = ["high", "low", *place]
-    # The condition keeps both uses of this table alike, so that it is made and shuffled once.
-    contexts = found.groupBy("seed", "context").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("first")).where("first is not null")
+    contexts = found.groupBy("seed", "context").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("first"))
     shared = (contexts.groupBy("seed").agg(F.count("*").alias("contexts"), F.sum("copies").alias("n"))
               .where("n > 1").select("seed", "contexts"))
     known = contexts.join(shared, "seed").select("seed", "context", "copies", "first", "contexts")
