@@ -109,6 +109,15 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
             hit = earlier_and_other_matches(*table)[0 if keep_first else 1] | np.concatenate([k for _, k in open_])
             out.append((table[-2][hit], table[-1][hit]))
         keys, at = (np.concatenate(x) for x in zip(*out))
+        # Back to the documents: all that goes to the same task of the next step is one row.
+        to = (keys.view(np.uint64) % np.uint64(bins)).astype(np.int32)
+        order = np.argsort(to, kind="stable")
+        edges = np.flatnonzero(np.diff(to[order], prepend=-1, append=-1))
+        cut = [[x[order[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:])] for x in (keys, at)]
+        return pa.table({"to": pa.array(to[order[edges[:-1]]]), "keys": pa.array(cut[0], pa.binary()), "at": pa.array(cut[1], pa.binary())})
+
+    def by_document(group: pa.Table) -> pa.Table:
+        keys, at = (np.frombuffer(b"".join(group[x].to_pylist()), kind) for x, kind in (("keys", np.int64), ("at", np.int32)))
         order = np.lexsort((at, keys))
         edges = np.append(np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))[:len(keys)], len(keys))
         return pa.table({"row_key": keys[order[edges[:-1]]],
@@ -116,8 +125,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
 
     packed = seeds.open_runs(keyed, marks, runs).select(*fields).mapInArrow(
         pack, "bin int, known boolean, " + ", ".join(f"{x} binary" for x in fields))
-    more = (packed.groupBy("bin").applyInArrow(match, "row_key long, starts array<int>")
-            .groupBy("row_key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    more = (packed.groupBy("bin").applyInArrow(match, "to int, keys binary, at binary")
+            .groupBy("to").applyInArrow(by_document, "row_key long, starts array<int>"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
