@@ -55,9 +55,10 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, kee
     spark = docs.sparkSession
     ship_package(spark)
     runs = seeds.Runs("bytes", length, gram)
-    bins = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = seeds.with_key(docs.withColumn(id_col, F.col(id_col).cast("long")), id_col, text_col)
     found = seeds.repeated_occurrences(keyed.where("doc_id is not null"), runs)
+    # A task holds one bin at a time, so their number grows with what is repeated.
+    bins = max(int(spark.conf.get("spark.sql.shuffle.partitions")), found.count() >> 17)
 
     # Documents need an order only if the first copy stays.
     place = ["doc_id", "row_key", "at"] if keep_first else ["row_key", "at"]
