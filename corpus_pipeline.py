@@ -20,6 +20,17 @@ from ledgerlens.session import run_path
 from ledgerlens.sources.tables import read_table
 
 
+WHOLE = "text_before_cuts"  # from line removal to the near-duplicate stage; replaces a column of that name
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """A name that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores under 0.3."""
     scores = score_documents(docs, read_table(spark, sf_dir, "labels"))
@@ -30,22 +41,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of several lines that an earlier document has; drop documents of which
-    nothing is left. whole_text has the text as it was if something was cut."""
-    out = drop_repeated_lines(docs.withColumn("whole_text", F.col("text")))
+    nothing is left. The column WHOLE has the text as it was if something was cut."""
+    docs = docs.drop(WHOLE)
+    out = drop_repeated_lines(docs.withColumn(WHOLE, F.col("text")))
     return (out.where("removed_bytes = 0 or text rlike '[^ \\\\s]'")
-            .select(*docs.columns, F.when(F.col("removed_bytes") > 0, F.col("whole_text")).alias("whole_text")))
+            .select(*docs.columns, F.when(F.col("removed_bytes") > 0, F.col(WHOLE)).alias(WHOLE)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents with a whole_text are compared by it as well: of a near copy, cutting repeated
+    Documents with a text in WHOLE are compared by it as well: of a near copy, cutting repeated
     lines leaves only the few that differ. That column is dropped. Documents without id stay.
     """
     texts = docs.select("doc_id", "text")
-    if "whole_text" in docs.columns:
-        texts = texts.union(docs.where("whole_text is not null").select("doc_id", "whole_text"))
-        docs = docs.drop("whole_text")
+    if WHOLE in docs.columns:
+        texts = texts.union(docs.where(F.col(WHOLE).isNotNull()).select("doc_id", WHOLE))
+        docs = docs.drop(WHOLE)
     texts = texts.where("doc_id is not null").withColumn("text_key", F.xxhash64("doc_id", "text"))
     groups = near_duplicate_groups(texts, id_col="text_key").select(F.col("doc_id").alias("text_key"), "component_id").distinct()
     members = texts.select("doc_id", "text_key").distinct().join(groups, "text_key")
@@ -56,18 +68,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, with or without id."""
-    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
-    leaks = find_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col="text_key").select(F.col("doc_id").alias("text_key")).distinct()
-    return keyed.join(leaks, "text_key", "left_anti").select(docs.columns)
+    key = free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    leaks = find_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col=key).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(leaks, key, "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents by source budget; repeats says how often the mix uses each.
-    Documents without id take part like all others."""
-    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
-    mix = mix_sources(keyed, labelled_quality(read_table(spark, sf_dir, "labels")), keep=["text_key"]).where("taken > 0")
-    mix = mix.groupBy("text_key").agg(F.max(F.expr("int(taken div size)")).alias("repeats"))
-    return keyed.join(mix, "text_key").select(*docs.columns, "repeats")
+    """Choose documents by source budget; repeats says how often the mix uses each, and
+    replaces a column of that name. Documents without id take part like all others."""
+    docs = docs.drop("repeats")
+    key = free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    mix = mix_sources(keyed, labelled_quality(read_table(spark, sf_dir, "labels")), keep=[key]).where("taken > 0")
+    mix = mix.groupBy(key).agg(F.max(F.expr("int(taken div size)")).alias("repeats"))
+    return keyed.join(mix, key).select(*docs.columns, "repeats")
 
 
 STAGES = [
