@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import cut_repeated_lines, drop_leaked_benchmarks, keep_one_of_each_group, mix_by_source
+from corpus_pipeline import STAGES, cut_repeated_lines, drop_leaked_benchmarks, keep_one_of_each_group, mix_by_source
 
 
 def test_copies_leave_no_scraps(spark, sf_dir):
@@ -28,3 +28,15 @@ def test_documents_without_id_take_part(spark, tmp_path):
     clean = drop_leaked_benchmarks(spark, docs, str(tmp_path))
     assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[1:3], key=str)
     assert {x.text for x in mix_by_source(spark, clean, str(tmp_path)).collect()} == {"one two three", "four five"}
+
+
+def test_columns_with_the_names_of_working_columns(spark, sf_dir):
+    """Such columns pass through the stages; the mix replaces ``repeats`` by its own."""
+    r = random.Random(8)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(6))
+    rows = [(i, " ".join(word() for _ in range(40)), "a", 10 + i, 20 + i, "own") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, text_key int, repeats int, whole_text string")
+    for _, stage in STAGES[1:]:
+        docs = stage(spark, docs, sf_dir).cache()
+    got = docs.select("doc_id", "text", "source", "text_key", "whole_text", "repeats").collect()
+    assert got and all(tuple(x)[:5] == (*rows[x.doc_id][:4], "own") and 1 <= x.repeats <= 2 for x in got)
