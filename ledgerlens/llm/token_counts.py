@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,54 +18,91 @@ from ledgerlens.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def owners(ends: np.ndarray, sections: list[dict], rule: str) -> np.ndarray:
+# White space as the pattern's \s takes it. The pattern looks back over every character of
+# such a run, so runs of this length are encoded apart from the text around them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Encode texts of any length as the pattern splits them. The last character of a long run
+    of white space goes with the text after it, as the pattern has it."""
+    import tiktoken
+
+    words, space = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, r"\s+"))
+
+    def encode(text: str) -> list[int]:
+        tokens, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            tokens += words.encode_ordinary(text[at:run.start()]) + space.encode_ordinary(text[run.start():end])
+            at = end
+        return tokens + words.encode_ordinary(text[at:])
+
+    return encode
+
+
+def byte_positions(raw: np.ndarray, characters: list[int]) -> np.ndarray:
+    """Where characters of a UTF-8 text start, in bytes; those beyond its end, at the end."""
+    starts = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
+    return starts[np.clip(np.array(characters, np.int64), 0, len(starts) - 1)]
+
+
+def owners(ends: np.ndarray, begin: np.ndarray, end: np.ndarray, rule: str) -> np.ndarray:
     """Section of each token, or -1. ``ends`` has the end of each token in bytes, and
-    sections have start and end in bytes, in order and without overlap."""
+    sections start at ``begin`` and end before ``end``, in order and without overlap."""
     starts = np.append(0, ends[:-1])
     point = starts if rule == "first" else (starts + ends - 1) // 2
-    begin, end = (np.array([s[x] for s in sections], np.int64) for x in ("start", "end"))
     at = np.searchsorted(begin, point, "right") - 1
     return np.where((at >= 0) & (point < np.append(end, 0)[at]), at, -1)
 
 
-def count_section_tokens(docs: DataFrame, vocabulary: str | None = None, rule: str = "first",
-                         id_col: str = "doc_id", text_col: str = "text", sections_col: str = "sections") -> DataFrame:
+def count_section_tokens(docs: DataFrame, vocabulary: str | None = None, rule: str = "first", id_col: str = "doc_id",
+                         text_col: str = "text", sections_col: str | None = "sections") -> DataFrame:
     """Count the tokens of each section of a text, as they fall when the whole text is encoded.
 
     ``sections_col`` holds an array of name, start and end (characters, from 0), in order and
-    without overlap. Every text is encoded once; a token belongs to the section that holds
-    its first byte (``rule`` "first") or its middle one ("middle"), so a token over a boundary
-    counts once and the counts add up to the text's. ``vocabulary`` is a file of byte-pair
-    ranks; by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    without overlap; if it is None, the sections are the lines of the text, each with its line
+    feed, and their names are 1, 2, 3 and so on. Every text is encoded once; a token belongs to
+    the section that holds its first byte (``rule`` "first") or its middle one ("middle"), so a
+    token over a boundary counts once and the counts add up to the text's. ``vocabulary`` is a
+    file of byte-pair ranks; by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR
+    names.
 
     Returns one row per document row and section: doc_id, section, tokens; the section is
-    null for tokens outside all sections. Null and empty texts have no tokens, and a null
-    list has no sections.
+    null for tokens outside all sections. Null and empty texts have no tokens and no lines, and
+    a null list has no sections.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())
-    spans = F.transform(F.coalesce(sections_col, F.array()), lambda s: F.struct(
-        s["name"].alias("name"), *(F.octet_length(F.substring(F.coalesce(text_col, F.lit("")), F.lit(1), s[x].cast("int"))).alias(x) for x in ("start", "end"))))
+    spans = F.array() if sections_col is None else F.transform(F.coalesce(sections_col, F.array()), lambda s: F.struct(
+        s["name"].cast("string").alias("name"), s["start"].cast("long").alias("start"), s["end"].cast("long").alias("end")))
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), spans.alias("spans"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        encode = encoder(table)
         sizes = np.zeros(max(table.values()) + 1, np.int64)
         for token, rank in table.items():
             sizes[rank] = len(token)
         for batch in batches:
             rows, names, tokens = [], [], []
             for row, (text, sections) in enumerate(zip(batch["text"], batch["spans"])):
-                sections = sections.as_py()
-                ends = np.cumsum(sizes[encoding.encode_ordinary(text.as_py() or "")]) if text.as_py() else np.zeros(0, np.int64)
-                found = np.bincount(owners(ends, sections, rule) + 1, minlength=len(sections) + 1) if len(ends) else np.zeros(len(sections) + 1, int)
-                rows += [row] * (len(sections) + bool(found[0]))
-                names += [s["name"] for s in sections] + [None] * bool(found[0])
+                text = text.as_py() or ""
+                raw = np.frombuffer(text.encode(), np.uint8)
+                if sections_col is None:
+                    end = np.flatnonzero(raw == 10) + 1
+                    end = end if text.endswith("\n") or not text else np.append(end, len(raw))
+                    begin, labels = np.append(0, end[:-1]), [str(i + 1) for i in range(len(end))]
+                else:
+                    sections = sections.as_py()
+                    begin, end = (byte_positions(raw, [s[x] for s in sections]) for x in ("start", "end"))
+                    labels = [s["name"] for s in sections]
+                ends = np.cumsum(sizes[np.array(encode(text), np.int64)])
+                found = np.bincount(owners(ends, begin, end, rule) + 1 if text else [], minlength=len(labels) + 1)
+                rows += [row] * (len(labels) + bool(found[0]))
+                names += labels + [None] * bool(found[0])
                 tokens += found[1:].tolist() + [int(found[0])] * bool(found[0])
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(names, pa.string()), pa.array(tokens, pa.int64())],
                                              names=["doc_id", "section", "tokens"])
@@ -83,3 +121,9 @@ def heading_and_body(docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens in the heading and in the body of every document."""
     return count_section_tokens(heading_and_body(read_table(spark, sf_dir, "documents")))
+
+
+def line_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens in every line of every document."""
+    counts = count_section_tokens(read_table(spark, sf_dir, "documents"), sections_col=None)
+    return counts.select("doc_id", F.col("section").cast("int").alias("section"), F.col("tokens").alias("token_count"))

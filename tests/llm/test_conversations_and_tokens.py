@@ -1,6 +1,7 @@
 """Reply trees and token counts against plain versions, on made-up chats and texts."""
 
 import base64
+import bisect
 import hashlib
 import os
 import random
@@ -61,8 +62,8 @@ def test_section_counts_add_up(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
     whole = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    texts = ["Heading here\nBody text, naïve 𝄞𝄞 words.", "no break", "", None, "x" * 30000, "a b c " * 4000, "\n\n"]
-    rows = [(i, t, [("a", 0, 5), ("b", 5, 9)]) for i, t in enumerate(texts)] + [(7, "hello world", None), (7, "hello world", None)]
+    texts = ["Heading here\nBody text, naïve 𝄞𝄞 words.", "no break", "", None, "x" * 30000, "a b c " * 4000, "\n\n", "a" + "\n " * 9000 + "b\n"]
+    rows = [(i, t, [("a", 0, 5), ("b", 5, 9)]) for i, t in enumerate(texts)] + [(8, "hello world", None), (8, "hello world", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, sections array<struct<name: string, start: int, end: int>>")
     got = count_section_tokens(docs.withColumn("section", F.lit(1))).collect()
     total, part = {}, {}
@@ -74,5 +75,21 @@ def test_section_counts_add_up(spark):
         starts = whole.decode_with_offsets(coded)[1] if coded else []
         assert total[i] == len(coded)
         assert part[i, "a"] == sum(s < 5 for s in starts) and part[i, "b"] == sum(5 <= s < 9 for s in starts)
-    assert total[7] == 4
+    assert total[8] == 4
     assert count_section_tokens(docs.limit(0)).count() == 0
+    lines = {(x.doc_id, int(x.section)): x.tokens for x in count_section_tokens(docs.where("doc_id < 8"), sections_col=None).collect()}
+    expected = {}
+    for i, t in enumerate(texts):
+        starts = [0] + [k + 1 for k, c in enumerate(t or "") if c == "\n" and k + 1 < len(t)] if t else []
+        expected |= {(i, n): 0 for n in range(1, len(starts) + 1)}
+        for s in whole.decode_with_offsets(whole.encode_ordinary(t or ""))[1] if t else []:
+            expected[i, bisect.bisect(starts, s)] += 1
+    assert lines == expected
+
+
+def test_white_space_of_any_length(spark):
+    """A million spaces or line breaks in a row, which the plain pattern cannot take."""
+    texts = [" " * 1_000_000 + "end", "start" + "\n" * 1_000_000, "a" + "\n" * 1_000_000 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = docs.join(count_section_tokens(docs.withColumn("sections", F.lit(None).cast("array<struct<name: string, start: int, end: int>>"))), "doc_id")
+    assert {x.doc_id: x.tokens for x in got.collect()} == {0: 1_000_000, 1: 500_001, 2: 500_003}
