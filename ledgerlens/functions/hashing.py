@@ -29,9 +29,3 @@ def key_uniform(seed: int | str, *keys: str | Column) -> Column:
 def row_digest(seed: int | str, columns: list[str]) -> Column:
     """MD5 of the seed and every value of the row, for an order without chance ties."""
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.to_json(F.struct(*[F.col(c) for c in columns]))))
-
-
-def row_uniform(seed: int | str, columns: list[str]) -> Column:
-    """Uniform number from the seed and every value of the row. Equal rows get equal
-    numbers, so copies of one row need a copy index as an extra key."""
-    return key_uniform(seed, F.to_json(F.struct(*[F.col(c) for c in columns])))

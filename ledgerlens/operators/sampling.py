@@ -8,12 +8,17 @@ values and therefore share their draw.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.hashing import key_uniform, row_digest, row_uniform
+from ledgerlens.functions.hashing import key_uniform, row_digest
+from ledgerlens.operators.ranking import running_totals
+from ledgerlens.session import materialize
+
+COPY_BLOCK = 10_000
+DRAW_MEAN = 50
 
 
 def shuffle_rows(df: DataFrame, seed: int) -> DataFrame:
@@ -40,78 +45,78 @@ def fold_by_key(df: DataFrame, key: str, folds: int, seed: int, out_col: str = "
                                           F.lit(folds - 1)).cast("int"))
 
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """A share of the rows, without replacement; its size is within a thousandth of the
-    wanted share. Of a repeated row that share of its copies is kept. What remains of each
-    (for a single row, the share itself) is its chance of one more: the rows with the
-    smallest random number for their chance get it, as many as the chances add up to."""
-    wanted = F.col("__n") * F.lit(fraction)
-    rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-            .withColumns({"__whole": F.floor(wanted), "__chance": wanted - F.floor(wanted)})
-            .withColumn("__key", F.when(F.col("__chance") > 0, row_uniform(seed, df.columns) / F.col("__chance"))))
-    share = rows.agg(F.sum("__chance") / F.nullif(F.count("__key"), F.lit(0))).first()[0]
-    cut = None if share is None else rows.agg(F.percentile_approx("__key", share, 10_000)).first()[0]
-    more = F.coalesce((F.col("__key") <= F.lit(cut).cast("double")).cast("int"), F.lit(0))
-    copies = (F.col("__whole") + more).cast("int")
-    return rows.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*df.columns)
-
-
-def _poisson(lam: Column, u: Column, u2: Column, max_exact: int = 400) -> Column:
-    """Poisson draw with mean ``lam`` from uniforms: inverse CDF by summing the
-    probability mass for moderate means, a normal approximation above."""
-    kmax = F.least(F.lit(max_exact * 2), (lam + F.lit(12.0) * F.sqrt(lam) + F.lit(20.0)).cast("int"))
-    init = F.struct(F.lit(-1).alias("k"), F.exp(-lam).alias("pmf"), F.exp(-lam).alias("cdf"))
-    walked = F.aggregate(
-        F.sequence(F.lit(0), kmax), init,
-        lambda s, i: F.struct(
-            F.when((s["k"] < 0) & (u < s["cdf"]), i).otherwise(s["k"]).alias("k"),
-            (s["pmf"] * lam / (i + 1)).alias("pmf"),
-            (s["cdf"] + s["pmf"] * lam / (i + 1)).alias("cdf")),
-        lambda s: F.when(s["k"] < 0, kmax).otherwise(s["k"]))
-    z = F.sqrt(-2.0 * F.log(F.greatest(u, F.lit(1e-300)))) * F.cos(2 * math.pi * u2)
-    normal = F.greatest(F.lit(0), F.round(lam + F.sqrt(lam) * z).cast("int"))
-    return F.when(lam <= max_exact, walked).otherwise(normal)
+def draw_rows(df: DataFrame, size: Callable[[int], int], seed: int) -> DataFrame:
+    """Draw exactly ``size(number of rows)`` rows without replacement, or all if that is more.
 
+    Of a repeated row, the drawn share of its copies is kept. What remains of each (for a
+    single row, the share itself) is its chance of one more, and the rows with the smallest
+    random number for their chance get it. Only digests of the rows are grouped and ranked;
+    whole rows are grouped only where they repeat.
+    """
+    keyed = df.withColumn("__row", F.unhex(row_digest(seed, df.columns)))
+    counts = materialize(keyed.groupBy("__row").agg(F.count("*").alias("__n")))
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    n = size(total)
+    if n >= total:
+        return df
+    if n <= 0:
+        return df.limit(0)
+
+    def shares(rows: DataFrame) -> DataFrame:
+        due = f"cast(__n as decimal(18,0)) * cast({n} as decimal(18,0))"
+        return (rows.selectExpr("*", f"{due} div {total} as __kept", f"double({due} % {total}) / {total} as __chance",
+                                f"double(conv(substr(hex(__row), 1, 13), 16, 10)) / {2 ** 52} as __u")
+                .withColumn("__key", F.when(F.col("__chance") > 0, F.col("__u") / F.col("__chance"))).drop("__u", "__chance"))
+
+    shared = shares(counts)
+    more = n - shared.agg(F.sum("__kept")).first()[0]
+    keys = shared.where("__key is not null").groupBy("__key").agg(F.count("*").alias("rows"))
+    cut = running_totals(keys, "__key", ["rows"]).where(F.col("cum_rows") >= more).agg(F.min("__key")).first()[0] if more else -1.0
+    kept = F.col("__kept") + F.coalesce((F.col("__key") <= cut).cast("int"), F.lit(0))
+
+    repeated = counts.where("__n > 1").select("__row")
+    single = shares(keyed.withColumn("__n", F.lit(1))).where(kept > 0).join(repeated, "__row", "left_anti")
+    groups = keyed.join(repeated, "__row", "left_semi").groupBy("__row", *df.columns).agg(F.count("*").alias("__n"))
+    # Copies are made in blocks, so that those of one row are spread over the tasks.
+    blocks = (shares(groups).withColumn("__kept", kept).where("__kept > 0")
+              .withColumn("__block", F.explode(F.sequence(F.lit(0), F.col("__kept") - 1, F.lit(COPY_BLOCK)))).repartition("__row", "__block"))
+    copies = blocks.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.least(F.lit(COPY_BLOCK), F.col("__kept") - F.col("__block")).cast("int"))))
+    return single.select(df.columns).union(copies.select(df.columns))
 
-def oversample_classes(df: DataFrame, label: str, seed: int = 42) -> DataFrame:
-    """Majority-class rows once each; every smaller class resampled with
-    replacement to about the majority count: each row is repeated a Poisson
-    number of times with mean majority/class count. Rows with a null label are
-    left out. The per-class counts are one small aggregation."""
-    labelled = df.filter(F.col(label).isNotNull())
-    counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("__c")).collect()
-    if not counts:
-        return labelled
-    m = max(r["__c"] for r in counts)
-    ratios = {r[label]: m / r["__c"] for r in counts}
-    ratio = F.lit(1.0)
-    for v, r in ratios.items():
-        ratio = F.when(F.col(label) == F.lit(v), F.lit(r)).otherwise(ratio)
-    cols = df.columns
-    u = row_uniform(seed, cols)
-    u2 = row_uniform(f"{seed}b", cols)
-    reps = F.when(ratio == 1.0, F.lit(1)).otherwise(_poisson(ratio, u, u2))
-    return (labelled.withColumn("__n", reps)
-            .withColumn("__i", F.explode(F.sequence(F.lit(1), F.greatest(F.col("__n"), F.lit(1)))))
-            .filter(F.col("__n") >= 1)
-            .drop("__n", "__i"))
+
+def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """That share of the rows, without replacement, to the nearest whole number."""
+    return draw_rows(df, lambda total: round(total * fraction), seed)
 
 
 def limit_rows(df: DataFrame, n: int, seed: int = 0) -> DataFrame:
-    """At most ``n`` rows, chosen as the rows with the smallest seeded hash, so the
-    same input gives the same rows. Instead of a global top-n (which funnels up to
-    n rows per task into one reducer), a hash threshold first keeps a little over
-    n rows; the final ordering runs on that small set only."""
-    key = row_uniform(seed, df.columns)
-    keyed = df.withColumn("__k", key)
-    total = df.count()
-    if total <= n:
-        return df
-    frac = min(1.0, n / total * 1.02 + 10.0 / total)
-    while True:
-        cut = keyed.filter(F.col("__k") < F.lit(frac))
-        if frac >= 1.0 or cut.count() >= n:
-            break
-        frac = min(1.0, frac * 1.1)
-    return (cut.withColumn("__id", F.monotonically_increasing_id())
-            .orderBy("__k", "__id").limit(n).drop("__k", "__id"))
+    """``n`` rows, or all if there are fewer, fixed by the seed and the rows' values."""
+    return draw_rows(df, lambda total: n, seed)
+
+
+def _poisson(mean: Column, u: Column) -> Column:
+    """Poisson draw from a uniform number: the first count whose running probability
+    exceeds it. For means small enough that exp(-mean) is far from 0."""
+    most = (mean + 12 * F.sqrt(mean) + 20).cast("int")
+    start = F.struct(F.lit(-1).alias("k"), F.exp(-mean).alias("p"), F.exp(-mean).alias("sum"))
+    return F.aggregate(F.sequence(F.lit(0), most), start, lambda s, i: F.struct(
+        F.when((s["k"] < 0) & (u < s["sum"]), i).otherwise(s["k"]).alias("k"),
+        (s["p"] * mean / (i + 1)).alias("p"), (s["sum"] + s["p"] * mean / (i + 1)).alias("sum")),
+        lambda s: F.when(s["k"] < 0, most).otherwise(s["k"]))
+
+
+def oversample_classes(df: DataFrame, label: str, seed: int = 42) -> DataFrame:
+    """Majority-class rows once each; every smaller class resampled with replacement to about
+    the majority count: each row is repeated a Poisson number of times with mean majority/class
+    count. That number is the sum of draws with a mean of at most ``DRAW_MEAN``, so that the
+    repeats of a very rare class are made block by block. Rows with a null label are left out.
+    The per-class counts are one small aggregation."""
+    labelled = df.filter(F.col(label).isNotNull())
+    counts = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
+    most = max(counts.values(), default=0)
+    mean = F.coalesce(*[F.when(F.col(label) == F.lit(v), F.lit(most / c)) for v, c in counts.items()], F.lit(1.0))
+    draws = F.ceil(F.col("__mean") / DRAW_MEAN)
+    row = F.to_json(F.struct(*df.columns))
+    repeats = F.when(F.col("__mean") == 1, 1).otherwise(_poisson(F.col("__mean") / draws, key_uniform(seed, row, "__draw")))
+    return (labelled.withColumn("__mean", mean).withColumn("__draw", F.explode(F.sequence(F.lit(1), draws)))
+            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), repeats))).select(df.columns))

@@ -89,6 +89,32 @@ def test_limit_rows_is_deterministic(spark, sf_dir):
     assert sampling.limit_training_rows(spark, sf_dir).count() == src.count()
 
 
+def test_draws_from_repeated_rows_are_exact(spark):
+    """One row makes up a third of the table, others come alone, in pairs or in sevens."""
+    rows = [(0, None)] * 40_000 + [(i, "x") for i in range(1, 50_001)] + [(-i, None) for i in range(1, 5001)] * 2 + [(-i, "y") for i in range(1, 2001)] * 7
+    table = spark.createDataFrame(rows, "a long, b string")
+    have = Counter(rows)
+    for n in (9, 57_000, len(rows) + 5):
+        got = _rows(sampling.sampling.limit_rows(table, n, seed=3))
+        assert sum(got.values()) == min(n, len(rows)) and not got - have
+        assert abs(got[0, None] - 40_000 * min(1, n / len(rows))) < 1
+    assert got == _rows(sampling.sampling.limit_rows(table.repartition(5, "b"), n, seed=3))
+    assert sampling.sampling.limit_rows(table, 0).count() == sampling.sampling.limit_rows(table.limit(0), 3).count() == 0
+
+
+def test_oversampling_repeats_each_row_by_chance(spark):
+    """The same law holds whether a class is 2 or 10,000 times smaller than the largest."""
+    rows = [(i, 0) for i in range(100_000)] + [(i, 1) for i in range(50_000)] + [(i, 2) for i in range(10)] + [(1, None)]
+    out = sampling.sampling.oversample_classes(spark.createDataFrame(rows, "id long, label int"), "label")
+    got = out.groupBy("label", "id").count().toPandas()
+    assert set(got["label"]) == {0, 1, 2} and (got.loc[got["label"] == 0, "count"] == 1).all()
+    for label, members in ((1, 50_000), (2, 10)):
+        times = np.append(got.loc[got["label"] == label, "count"], np.zeros(members - (got["label"] == label).sum()))
+        mean = 100_000 / members
+        assert abs(times.sum() / 100_000 - 1) < 0.02
+        assert 0.2 * mean < times.var() < 3 * mean
+
+
 def test_pca(spark, sf_dir):
     var = features.pca_variance(spark, sf_dir).toPandas()
     assert len(var) == 7
