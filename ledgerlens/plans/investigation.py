@@ -4,16 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import money_flow
+from ledgerlens.operators import money_flow, tracing
 from ledgerlens.sources.tables import payments, read_table
 
 
+def all_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordinary and instant payments; copies of a payment count once. Instant payments have
+    no laundering label."""
+    columns = ["txn_id", "Date", "Time", "Sender_account", "Receiver_account", "Amount"]
+    ordinary = payments(spark, tables_dir).select(*columns, "Is_laundering").dropDuplicates(["txn_id"])
+    instant = read_table(spark, tables_dir, "instant_payments").select(columns).dropDuplicates(["txn_id"])
+    return ordinary.unionByName(instant, allowMissingColumns=True)
+
+
 def rapid_pass_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that send on more than half of what they receive within 24 hours, over
-    ordinary and instant payments. Copies of a payment count once."""
-    columns = ["txn_id", "Date", "Time", "Sender_account", "Receiver_account", "Amount"]
-    ordinary, instant = (t.select(columns).dropDuplicates(["txn_id"]) for t in (payments(spark, tables_dir), read_table(spark, tables_dir, "instant_payments")))
-    return money_flow.pass_through_accounts(ordinary.union(instant))
+    ordinary and instant payments."""
+    return money_flow.pass_through_accounts(all_payments(spark, tables_dir))
+
+
+def trace_laundered_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that laundered money reached, also through payments without a laundering
+    label, over ordinary and instant payments."""
+    return tracing.trace_laundered_money(all_payments(spark, tables_dir))
 
 
 def laundering_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
