@@ -111,13 +111,16 @@ def test_walk_forward(spark, small_dir):
         assert (r.precision or 0) * r.alerts == pytest.approx((r.recall or 0) * r.laundering_rows)
 
 
-def test_resampled_rows_train_once_with_their_copies(spark, small_dir):
-    """The rows of a training grow with the table, not with the repeats of rare classes."""
+def test_resampled_rows_train_once_with_their_copies(spark, small_dir, monkeypatch):
+    """The rows of a training grow with the table, not with the repeats of rare classes, and
+    no task gets more of them in a larger table."""
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 1000)
     rows = payments(spark, small_dir)
     data = models.training_set(rows)
     sizes = {r["label"]: r for r in data.train.groupBy("label").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).collect()}
     assert sizes[0.0]["n"] == sizes[0.0]["copies"]
     assert sizes[1.0]["n"] < 0.1 * sizes[0.0]["n"] < sizes[1.0]["copies"]
     assert abs(sizes[1.0]["copies"] / sizes[0.0]["copies"] - 1) < 0.2
+    assert data.train.rdd.getNumPartitions() >= rows.count() / 1000
     built = modeling.build_training_features(spark, small_dir).filter("split = 'train'")
     assert built.count() == sizes[0.0]["copies"] + sizes[1.0]["copies"]
