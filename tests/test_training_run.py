@@ -124,3 +124,12 @@ def test_resampled_rows_train_once_with_their_copies(spark, small_dir, monkeypat
     assert data.train.rdd.getNumPartitions() >= rows.count() / 1000
     built = modeling.build_training_features(spark, small_dir).filter("split = 'train'")
     assert built.count() == sizes[0.0]["copies"] + sizes[1.0]["copies"]
+
+
+def test_restored_versions_share_one_training(spark, small_dir, tmp_path, monkeypatch):
+    made, forest = [], models.forest
+    monkeypatch.setattr(models, "forest", lambda *size: made.append(size) or forest(*size))
+    releases = spark.createDataFrame([("10", 3, 2), ("20", 4, 3), ("30", 2, 3)], "version_dir string, num_trees int, max_depth int")
+    published_models.restore_versions(models.training_set(payments(spark, small_dir)), releases, f"{tmp_path}", ["10", "20", "30"])
+    assert made == [(4, 3)]
+    assert [models.load_version(f"{tmp_path}", v).stages[-1].getNumTrees for v in ("10", "20", "30")] == [3, 4, 2]
